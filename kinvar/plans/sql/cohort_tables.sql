@@ -199,4 +199,59 @@ comphet_reg_sv_coding AS (
 rare_annotated AS (
   SELECT r.*, f.n_all, h.gado_perc
   FROM rare_vars r JOIN family f ON f.pid = r.pid JOIN genes_hpo h ON h.pid = r.pid AND h.gene = r.gene
+),
+header_cols AS (
+  SELECT source_file, unnest(genotype_columns) AS name,
+    generate_subscripts(genotype_columns, 1) - 1 AS pos
+  FROM variant_file_headers
+),
+gt_cols AS (
+  SELECT source_file, name, pos, row_number() OVER (PARTITION BY source_file ORDER BY pos) AS i
+  FROM header_cols WHERE starts_with(name, 'GT_')
+),
+gq_cols AS (
+  SELECT source_file, name, pos, row_number() OVER (PARTITION BY source_file ORDER BY pos) AS i
+  FROM header_cols WHERE starts_with(name, 'GQ_')
+),
+header_samples AS (
+  SELECT gt.source_file, substr(gt.name, 4) AS sample, gt.pos AS gt_pos, gq.pos AS gq_pos,
+    coalesce(substr(gq.name, 4) = substr(gt.name, 4), false) AS name_match,
+    count(*) OVER (PARTITION BY gt.source_file) AS n_samples
+  FROM gt_cols gt LEFT JOIN gq_cols gq ON gq.source_file = gt.source_file AND gq.i = gt.i
+),
+samples_ordered AS (
+  SELECT p.pid, p.sample_id, p.father_id, p.mother_id,
+    CASE WHEN regexp_full_match(p.sex, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND CAST(p.sex AS DOUBLE) = floor(CAST(p.sex AS DOUBLE)) THEN CAST(CAST(p.sex AS DOUBLE) AS BIGINT) END AS sex, CASE WHEN regexp_full_match(p.affected, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND CAST(p.affected AS DOUBLE) = floor(CAST(p.affected AS DOUBLE)) THEN CAST(CAST(p.affected AS DOUBLE) AS BIGINT) END AS affected, m.manifest_line, p.line_no
+  FROM ped_complete p JOIN valid_manifest m ON p.source_file = m.pedigree_file
+  QUALIFY row_number() OVER (PARTITION BY p.pid, p.sample_id ORDER BY m.manifest_line, p.line_no) = 1
+),
+samples AS (
+  SELECT pid, sample_id, father_id, mother_id, sex, affected FROM samples_ordered
+),
+genos AS (
+  SELECT var_uniqueID, sampleID, pid, GT, GQ FROM (
+    SELECT t.var_uniqueID, gt.sample AS sampleID, t.pid,
+      CASE WHEN regexp_full_match(t.genotypes[gt.gt_pos + 1], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND CAST(t.genotypes[gt.gt_pos + 1] AS DOUBLE) = floor(CAST(t.genotypes[gt.gt_pos + 1] AS DOUBLE)) THEN CAST(CAST(t.genotypes[gt.gt_pos + 1] AS DOUBLE) AS BIGINT) END AS GT,
+      CASE WHEN regexp_full_match(t.genotypes[gq.pos + 1], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND CAST(t.genotypes[gq.pos + 1] AS DOUBLE) = floor(CAST(t.genotypes[gq.pos + 1] AS DOUBLE)) THEN CAST(CAST(t.genotypes[gq.pos + 1] AS DOUBLE) AS BIGINT) END AS GQ,
+      t.manifest_line, t.line_no, gt.gt_pos
+    FROM typed_records t
+    JOIN variant_file_headers vh ON vh.source_file = t.source_file
+    JOIN (SELECT source_file, substr(name, 4) AS sample, pos AS gt_pos FROM gt_cols) gt
+      ON gt.source_file = t.source_file
+    JOIN header_cols gq ON gq.source_file = t.source_file AND gq.name = 'GQ_' || gt.sample
+    WHERE len(t.genotypes) = len(vh.genotype_columns)
+  )
+  QUALIFY row_number() OVER (PARTITION BY var_uniqueID, sampleID ORDER BY manifest_line, line_no, gt_pos) = 1
+),
+record_sites AS (
+  SELECT source_file, rec_id, chr || '_' || start || '_' || ref || '_' || alt AS site
+  FROM var_complete
+  QUALIFY row_number() OVER (PARTITION BY source_file, rec_id ORDER BY line_no DESC) = 1
+),
+resolved_pairs AS (
+  SELECT m.manifest_line, c.line_no, m.pid, c.gene, s1.site AS site1, s2.site AS site2,
+    c.gene || '_' || s1.site || '_' || s2.site AS pair_key, CASE WHEN regexp_full_match(c.num_aff, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND CAST(c.num_aff AS DOUBLE) = floor(CAST(c.num_aff AS DOUBLE)) THEN CAST(CAST(c.num_aff AS DOUBLE) AS BIGINT) END AS num_aff
+  FROM comphet_complete c JOIN valid_manifest m ON c.source_file = m.comphet_file
+  JOIN record_sites s1 ON s1.source_file = m.variant_file AND s1.rec_id = c.v1
+  JOIN record_sites s2 ON s2.source_file = m.variant_file AND s2.rec_id = c.v2
 )

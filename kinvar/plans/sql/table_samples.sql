@@ -1,4 +1 @@
-SELECT pid, sample_id, father_id, mother_id,
-  TRY_CAST(TRY_CAST(sex AS DOUBLE) AS BIGINT) AS sex, TRY_CAST(TRY_CAST(affected AS DOUBLE) AS BIGINT) AS affected
-FROM (SELECT p.*, m.manifest_line AS ml FROM ped_complete p JOIN valid_manifest m ON p.source_file = m.pedigree_file)
-QUALIFY row_number() OVER (PARTITION BY pid, sample_id ORDER BY ml, line_no) = 1
+SELECT * FROM samples
