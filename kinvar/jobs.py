@@ -282,3 +282,45 @@ def comphet_reg_sv_coding_anno(spark: SparkSession, source_dir: str) -> DataFram
 def report_genotypes(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _wide(spark, source_dir)
     return A.report_genotypes(t, A.rare_vars_splice(t, A.rare_vars(t.vars)))
+
+
+# ---------------------------------------------------------------- loaders and reports
+
+def _load(spark: SparkSession, source_dir: str, layout: str, store: str | None) -> DataFrame:
+    from kinvar.plans.layouts import load
+    from kinvar.session import scratch_path
+
+    return load(spark, _lines(spark, source_dir), store or scratch_path(spark, f"store-{layout}"), layout)
+
+
+def load_wide(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Load the cohort into the wide layout under ``store``; ``table_name, row_count``."""
+    return _load(spark, source_dir, "wide", store)
+
+
+def load_split(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Load the cohort into the split layout under ``store``; ``table_name, row_count``."""
+    return _load(spark, source_dir, "split", store)
+
+
+def load_normalized(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Load the cohort into the normalized layout under ``store``; ``table_name, row_count``."""
+    return _load(spark, source_dir, "normalized", store)
+
+
+def analysis_reports(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the wide layout, then run every report and export it; ``report, row_count``.
+
+    ``work_dir`` receives ``store/``, ``reports/`` (typed, versioned report rows) and
+    ``exports/`` (one TSV per report).
+    """
+    import os
+
+    from kinvar.plans.layouts import load
+    from kinvar.plans.reports import analysis_reports as run_reports
+    from kinvar.session import scratch_path
+
+    work = work_dir or scratch_path(spark, "analysis")
+    store = os.path.join(work, "store")
+    load(spark, _lines(spark, source_dir), store, "wide")
+    return run_reports(spark, store, os.path.join(work, "reports"), os.path.join(work, "exports"))

@@ -199,3 +199,9 @@ def typed_variant_records(cohort: Cohort) -> DataFrame:
     """Every complete variant line typed, with keys and load position (no deduplication)."""
     return tables.typed_records(cohort).select("manifest_line", "line_no", *schema.RECORD_COLUMNS)
 
+
+
+def quarantine_short_lines_of(lines: LineTables) -> DataFrame:
+    """Short lines of the files the valid manifest lines name (for loading part of a manifest)."""
+    named = all_manifest_files(Cohort(lines).manifest).select("file_kind", "source_file").distinct()
+    return quarantine_short_lines(lines).join(named, ["file_kind", "source_file"], "left_semi")

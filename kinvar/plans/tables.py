@@ -31,9 +31,16 @@ def _typed_fields(names=schema.VARIANT_FIELD_NAMES):
 
 # ---------------------------------------------------------------- dimensions
 
-def family(cohort: Cohort) -> DataFrame:
+def _order_columns(with_order: bool, *extra: str) -> list:
+    """Load-order columns kept for incremental merges (see ``kinvar.streaming``)."""
+    return ["manifest_line", "line_no", *extra] if with_order else []
+
+
+def family(cohort: Cohort, with_order: bool = False) -> DataFrame:
     """One row per pedigree id (case kept) with the counts of its first valid manifest line."""
-    return first_wins(cohort.manifest, ["pid"], ["manifest_line"]).select("pid", "n_all", "n_affected")
+    kept = first_wins(cohort.manifest, ["pid"], ["manifest_line"])
+    order = [F.col("manifest_line"), F.lit(0).cast("long").alias("line_no")] if with_order else []
+    return kept.select("pid", "n_all", "n_affected", *order)
 
 
 def samples_ordered(cohort: Cohort) -> DataFrame:
@@ -47,15 +54,17 @@ def samples_ordered(cohort: Cohort) -> DataFrame:
     )
 
 
-def samples(cohort: Cohort) -> DataFrame:
+def samples(cohort: Cohort, with_order: bool = False) -> DataFrame:
     """One row per person of each pedigree."""
-    return samples_ordered(cohort).drop("manifest_line", "line_no")
+    out = samples_ordered(cohort)
+    return out if with_order else out.drop("manifest_line", "line_no")
 
 
-def genes(cohort: Cohort) -> DataFrame:
+def genes(cohort: Cohort, with_order: bool = False) -> DataFrame:
     """One row per gene with its constraint scores from its first gene-file line."""
     kept = first_wins(cohort.tagged("genes"), ["gene"])
-    return kept.select("gene", *[convert(c, kind).alias(c) for c, kind in schema.GENE_SCORES])
+    return kept.select("gene", *[convert(c, kind).alias(c) for c, kind in schema.GENE_SCORES],
+                       *_order_columns(with_order))
 
 
 def gado_percentile(cohort: Cohort) -> DataFrame:
@@ -63,20 +72,21 @@ def gado_percentile(cohort: Cohort) -> DataFrame:
     return _gado_percentile(cohort.tagged("gado", complete=False))
 
 
-def genes_hpo(cohort: Cohort) -> DataFrame:
+def genes_hpo(cohort: Cohort, with_order: bool = False) -> DataFrame:
     """One row per pedigree and gene: phenotype scores and GADO percentile (T4).
 
     The first gene line per (pedigree, gene) wins; its percentile comes from the
     GADO file of the same manifest line, NULL when the gene is not ranked there.
     """
     kept = first_wins(cohort.tagged("genes"), ["pid", "gene"]).select(
-        "manifest_line", "pid", "gene",
+        "manifest_line", "line_no", "pid", "gene",
         to_double("gado_zscore").alias("gado_zscore"),
         to_double("exomiser_gene_pheno_score").alias("exomiser_gene_pheno_score"),
     )
     perc = gado_percentile(cohort).select("manifest_line", "gene", "gado_perc")
     return kept.join(perc, ["manifest_line", "gene"], "left").select(
         "pid", "gene", "gado_zscore", "exomiser_gene_pheno_score", "gado_perc",
+        *_order_columns(with_order),
     )
 
 
@@ -97,10 +107,10 @@ def typed_records(cohort: Cohort) -> DataFrame:
     )
 
 
-def vars_wide_all(cohort: Cohort) -> DataFrame:
+def vars_wide_all(cohort: Cohort, with_order: bool = False) -> DataFrame:
     """The wide record table with all 64 fields: one row per ``var_dbID``, first line winning (T5)."""
     kept = first_wins(typed_records(cohort), ["var_dbID"])
-    return kept.select(*schema.RECORD_KEYS, *schema.VARIANT_FIELD_NAMES)
+    return kept.select(*schema.RECORD_KEYS, *schema.VARIANT_FIELD_NAMES, *_order_columns(with_order))
 
 
 def vars_wide(cohort: Cohort) -> DataFrame:
@@ -133,7 +143,7 @@ def consequence(cohort: Cohort) -> DataFrame:
 
 # ---------------------------------------------------------------- pairs
 
-def comphet(cohort: Cohort) -> DataFrame:
+def comphet(cohort: Cohort, with_order: bool = False) -> DataFrame:
     """One row per pedigree and pair id, first line winning, members as record keys."""
     lines = cohort.tagged("comphet").withColumn("var_dbID", record_key("pid", "rec_id"))
     kept = first_wins(lines, ["var_dbID"])
@@ -142,6 +152,7 @@ def comphet(cohort: Cohort) -> DataFrame:
         record_key("pid", "v1").alias("v1"),
         record_key("pid", "v2").alias("v2"),
         to_long("num_aff").alias("num_aff"),
+        *_order_columns(with_order),
     )
 
 
@@ -230,7 +241,7 @@ def segregation(cohort: Cohort) -> DataFrame:
 
 # ---------------------------------------------------------------- genotypes
 
-def genos(cohort: Cohort) -> DataFrame:
+def genos(cohort: Cohort, with_order: bool = False) -> DataFrame:
     """Long-form genotypes: one row per site and sample, the first line winning.
 
     GT and GQ pair by sample name.  Lines whose genotype block is not as wide as
@@ -248,7 +259,7 @@ def genos(cohort: Cohort) -> DataFrame:
         keep=["manifest_line", "line_no", "pid", "var_uniqueID"],
     )
     kept = first_wins(long_form, ["var_uniqueID", "sampleID"], ["manifest_line", "line_no", "slot"])
-    return kept.select("var_uniqueID", "sampleID", "pid", "GT", "GQ")
+    return kept.select("var_uniqueID", "sampleID", "pid", "GT", "GQ", *_order_columns(with_order, "slot"))
 
 
 def unpivot_lines(cohort: Cohort) -> DataFrame:
