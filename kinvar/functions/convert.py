@@ -1,10 +1,14 @@
 """Conversion of landed text fields to typed columns.
 
-All conversions are built-in Column expressions, so they stay inside whole-stage
-code generation.  A number is accepted only when its text is a plain decimal
+All conversions are built-in expressions, so they stay inside whole-stage code
+generation.  A number is accepted only when its text is a plain decimal
 (optional sign, digits, optional fraction and exponent); ``NA``, the empty
 string, ``NaN``, ``Infinity`` and any other text become NULL.  Integer columns
 also accept whole-number decimals such as ``3.0``.
+
+Conversions of a named column are written as one SQL expression each: a
+64-field projection is then one round trip to the JVM per field rather than one
+per operator, which keeps plan construction fast for the wide tables.
 """
 
 from __future__ import annotations
@@ -17,7 +21,42 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An integer, optionally written with a zero fraction ("3", "3.0", "3.").
 INTEGER_PATTERN = r"^([+-]?[0-9]+)(\.0*)?$"
 
-_LONG_LIMIT = 9.2e18
+_LONG_LIMIT = "9.2E18"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_pattern(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\") + "'"
+
+
+# Characters a plain decimal can contain; text with any other character is not a number.
+_NUMBER_CHARS = r"^[-+.0-9eE]+$"
+_DIGITS = r"^[-+]?[0-9]+$"
+
+
+def double_sql(name: str) -> str:
+    """SQL text converting column ``name`` to a double.
+
+    Text made only of number characters is parsed; a malformed one (``1.2.3``,
+    ``e5``) parses to NULL, and ``NaN``, ``Infinity`` and blanks never reach the
+    parser.  This accepts exactly the texts :data:`DECIMAL_PATTERN` accepts.
+    """
+    q = _quoted(name)
+    return f"CASE WHEN {q} RLIKE {_sql_pattern(_NUMBER_CHARS)} THEN TRY_CAST({q} AS DOUBLE) END"
+
+
+def long_sql(name: str) -> str:
+    """SQL text converting column ``name`` to a long: exact for digits, else whole decimals."""
+    q = _quoted(name)
+    as_double = f"TRY_CAST({q} AS DOUBLE)"
+    return (
+        f"CASE WHEN {q} RLIKE {_sql_pattern(_DIGITS)} THEN TRY_CAST({q} AS BIGINT) "
+        f"WHEN {q} RLIKE {_sql_pattern(_NUMBER_CHARS)} AND {as_double} = floor({as_double}) "
+        f"AND abs({as_double}) < {_LONG_LIMIT} THEN CAST({as_double} AS BIGINT) END"
+    )
 
 
 def _col(c) -> Column:
@@ -26,7 +65,8 @@ def _col(c) -> Column:
 
 def to_double(c) -> Column:
     """The number the text denotes as a double, else NULL."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(double_sql(c))
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
@@ -36,11 +76,12 @@ def to_long(c) -> Column:
     Digits are cast exactly; other decimal forms are accepted when their value is
     whole (``3.0``, ``1e3``).
     """
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(long_sql(c))
     exact = F.regexp_extract(c, INTEGER_PATTERN, 1).try_cast("long")
     as_double = c.try_cast("double")
     whole = F.when(
-        (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(_LONG_LIMIT)),
+        (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(float(_LONG_LIMIT))),
         as_double.cast("long"),
     )
     return F.when(c.rlike(INTEGER_PATTERN), exact).when(c.rlike(DECIMAL_PATTERN), whole)
@@ -48,13 +89,15 @@ def to_long(c) -> Column:
 
 def na_to_null(c) -> Column:
     """The text unless it is ``NA``."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN {_quoted(c)} != 'NA' THEN {_quoted(c)} END")
     return F.when(c != F.lit("NA"), c)
 
 
 def blank_to_null(c) -> Column:
     """The text unless it is ``NA`` or empty."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN {_quoted(c)} NOT IN ('NA', '') THEN {_quoted(c)} END")
     return F.when(~c.isin("NA", ""), c)
 
 
@@ -73,6 +116,11 @@ def convert(c, kind: str) -> Column:
     raise ValueError(f"unknown conversion kind: {kind}")
 
 
+def all_present(names) -> Column:
+    """True when none of the named columns is NULL."""
+    return F.expr(" AND ".join(f"{_quoted(n)} IS NOT NULL" for n in names))
+
+
 def ascii_lower(c) -> Column:
     """Lower-case ASCII letters only, leaving every other character as it is."""
     return F.translate(_col(c), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

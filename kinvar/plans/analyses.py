@@ -14,7 +14,6 @@ below the joins; only the tests on ``n_all`` wait for the family join.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,46 +63,58 @@ PAIR_CLASSES = {
 }
 
 
-@dataclass(frozen=True)
 class WideTables:
-    """The wide-layout tables an analysis reads.
+    """The wide-layout tables an analysis reads: vars, family, genes_hpo, comphet, genos, samples.
 
-    ``vars`` may hold all 64 fields or the analysis projection; both work.
+    Tables are given as DataFrames or built on first use by ``loader``, so an
+    analysis plans only the tables it reads.  ``vars`` may hold all 64 fields or
+    the analysis projection; both work.
     """
 
-    vars: DataFrame
-    family: DataFrame
-    genes_hpo: DataFrame
-    comphet: DataFrame
-    genos: DataFrame | None = None
-    samples: DataFrame | None = None
+    NAMES = ("vars", "family", "genes_hpo", "comphet", "genos", "samples")
+
+    def __init__(self, loader=None, **tables: DataFrame):
+        unknown = set(tables) - set(self.NAMES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._loader = loader
+        self._tables = dict(tables)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in WideTables.NAMES:
+            tables = self.__dict__["_tables"]
+            if name not in tables:
+                loader = self.__dict__["_loader"]
+                if loader is None:
+                    raise AttributeError(f"no {name} table")
+                tables[name] = loader(name)
+            return tables[name]
+        raise AttributeError(name)
 
     @classmethod
     def from_lines(cls, lines: LineTables) -> "WideTables":
         """Build the tables lazily from the landed line tables."""
         cohort = Cohort(lines)
-        return cls(
-            vars=tables.vars_wide_all(cohort),
-            family=tables.family(cohort),
-            genes_hpo=tables.genes_hpo(cohort),
-            comphet=tables.comphet(cohort),
-            genos=tables.genos(cohort),
-            samples=tables.samples(cohort),
-        )
+        builders = {
+            "vars": tables.vars_wide_all,
+            "family": tables.family,
+            "genes_hpo": tables.genes_hpo,
+            "comphet": tables.comphet,
+            "genos": tables.genos,
+            "samples": tables.samples,
+        }
+        return cls(loader=lambda name: builders[name](cohort))
 
     @classmethod
     def from_store(cls, spark: SparkSession, store: str) -> "WideTables":
         """Read the tables a wide load wrote under ``store``."""
         from kinvar.sources.store import read_table
 
-        return cls(
-            vars=read_table(spark, store, "vars"),
-            family=read_table(spark, store, "family"),
-            genes_hpo=read_table(spark, store, "genes_hpo"),
-            comphet=read_table(spark, store, "comphet"),
-            genos=read_table(spark, store, "genos", required=False),
-            samples=read_table(spark, store, "samples"),
-        )
+        return cls(loader=lambda name: read_table(spark, store, name))
+
+    def scoped(self, **replaced: DataFrame) -> "WideTables":
+        """The same tables with some replaced; the others still load on first use."""
+        return WideTables(loader=self.__getattr__, **replaced)
 
 
 # ---------------------------------------------------------------- rare subsets

@@ -147,10 +147,9 @@ def refresh_reports(spark: SparkSession, store: str, reports_dir: str, export_di
     def only_changed(df: DataFrame) -> DataFrame:
         return df.join(changed, "pid", "left_semi")
 
-    scoped = A.WideTables(
+    scoped = t.scoped(
         vars=only_changed(t.vars), family=only_changed(t.family),
         genes_hpo=only_changed(t.genes_hpo), comphet=only_changed(t.comphet),
-        genos=t.genos, samples=t.samples,
     )
     rare = A.rare_vars(scoped.vars)
     recomputed = compute_reports(scoped, rare, A.comphet_rare(scoped.comphet, rare))

@@ -92,25 +92,42 @@ def genes_hpo(cohort: Cohort, with_order: bool = False) -> DataFrame:
 
 # ---------------------------------------------------------------- records
 
-def typed_records(cohort: Cohort) -> DataFrame:
-    """Every complete variant line of every valid manifest line, typed, before deduplication.
+_RECORD_HEAD = ("manifest_line", "line_no", "var_dbID", "var_uniqueID", "pid", "tot_aff")
 
-    Columns: ``manifest_line, line_no, var_dbID, var_uniqueID, pid, tot_aff`` and the 64 fields.
+
+def raw_records(cohort: Cohort) -> DataFrame:
+    """Complete variant lines of valid manifest lines with their keys, fields still as text.
+
+    Keys come from the raw text, so deduplication can run before conversion: the
+    shuffle then carries text, and only the surviving rows are converted, in the
+    tasks after the shuffle.
     """
-    lines = cohort.tagged("vars")
-    return lines.select(
+    return cohort.tagged("vars").select(
         "manifest_line", "line_no",
         record_key("pid", "rec_id").alias("var_dbID"),
         site_key().alias("var_uniqueID"),
         "pid", "tot_aff",
-        *_typed_fields(),
+        *schema.VARIANT_FIELD_NAMES,
     )
 
 
+def typed(df: DataFrame, keep=(), names=schema.VARIANT_FIELD_NAMES) -> DataFrame:
+    """Convert the named variant fields of ``df``, keeping the ``keep`` columns first."""
+    return df.select(*keep, *_typed_fields(names))
+
+
+def typed_records(cohort: Cohort) -> DataFrame:
+    """Every complete variant line of every valid manifest line, typed, before deduplication.
+
+    Columns: ``manifest_line, line_no, var_dbID, var_uniqueID, pid, tot_aff`` and the 64 fields.
+    """
+    return typed(raw_records(cohort), keep=_RECORD_HEAD)
+
+
 def vars_wide_all(cohort: Cohort, with_order: bool = False) -> DataFrame:
     """The wide record table with all 64 fields: one row per ``var_dbID``, first line winning (T5)."""
-    kept = first_wins(typed_records(cohort), ["var_dbID"])
-    return kept.select(*schema.RECORD_KEYS, *schema.VARIANT_FIELD_NAMES, *_order_columns(with_order))
+    kept = first_wins(raw_records(cohort), ["var_dbID"])
+    return typed(kept, keep=schema.RECORD_KEYS + tuple(_order_columns(with_order)))
 
 
 def vars_wide(cohort: Cohort) -> DataFrame:
@@ -130,15 +147,19 @@ def vars_scores(cohort: Cohort) -> DataFrame:
 
 def sites(cohort: Cohort) -> DataFrame:
     """Normalized layout sites: one row per site key, the earliest line winning."""
-    kept = first_wins(typed_records(cohort), ["var_uniqueID"])
-    return kept.select(F.col("var_uniqueID").alias("var_dbID"), *schema.SITE_FIELDS)
+    kept = first_wins(raw_records(cohort), ["var_uniqueID"])
+    site_keyed = kept.drop("var_dbID").withColumnRenamed("var_uniqueID", "var_dbID")
+    return typed(site_keyed, keep=("var_dbID",), names=schema.SITE_FIELDS)
 
 
 def consequence(cohort: Cohort) -> DataFrame:
-    """Normalized layout annotations: one row per site, gene, element and consequence."""
-    typed = typed_records(cohort).withColumn("var_dbID", F.col("var_uniqueID"))
-    kept = first_wins(typed, ["var_dbID", "gene", "reg_id", "consequence"])
-    return kept.select(*schema.CONSEQUENCE_COLUMNS)
+    """Normalized layout annotations: one row per site, gene, element and consequence.
+
+    ``reg_id`` is compared as written: raw ``NA`` is exactly the converted NULL.
+    """
+    raw = raw_records(cohort).drop("var_dbID").withColumnRenamed("var_uniqueID", "var_dbID")
+    kept = first_wins(raw, ["var_dbID", "gene", "reg_id", "consequence"])
+    return typed(kept, keep=("var_dbID",), names=schema.CONSEQUENCE_COLUMNS[1:])
 
 
 # ---------------------------------------------------------------- pairs

@@ -7,13 +7,11 @@ written; a NULL field means the line was too short to have it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinvar import schema
+from kinvar.functions.convert import all_present
 
 # First file field of each line table: a line whose first field starts with '#' is a comment.
 FIRST_FIELD = {
@@ -39,7 +37,7 @@ def is_comment(kind: str) -> Column:
 
 def has_all_fields(df: DataFrame) -> Column:
     """No file field is NULL."""
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in file_fields(df)])
+    return all_present(file_fields(df))
 
 
 def data_lines(df: DataFrame, kind: str) -> DataFrame:
@@ -57,37 +55,53 @@ def short_lines(df: DataFrame, kind: str) -> DataFrame:
     return df.where(~is_comment(kind) & ~has_all_fields(df))
 
 
-@dataclass(frozen=True)
+_TABLES = {
+    "manifest": schema.MANIFEST_TABLE,
+    "ped": schema.PED_TABLE,
+    "gado": schema.GADO_TABLE,
+    "genes": schema.GENE_TABLE,
+    "vars": schema.VARIANT_TABLE,
+    "headers": schema.HEADER_TABLE,
+    "comphet": schema.COMPHET_TABLE,
+}
+
+
 class LineTables:
-    """The manifest, the per-file line tables and the variant-file headers."""
+    """The manifest, the per-file line tables and the variant-file headers.
+
+    Tables are given as DataFrames, or as a reader that opens each one the first
+    time it is used, so a job that needs two tables does not open all seven.
+    """
 
-    manifest: DataFrame
-    ped: DataFrame
-    gado: DataFrame
-    genes: DataFrame
-    vars: DataFrame
-    headers: DataFrame
-    comphet: DataFrame
+    def __init__(self, reader=None, **frames: DataFrame):
+        unknown = set(frames) - set(_TABLES)
+        if unknown:
+            raise TypeError(f"unknown line tables: {sorted(unknown)}")
+        if reader is None and set(frames) != set(_TABLES):
+            raise TypeError(f"missing line tables: {sorted(set(_TABLES) - set(frames))}")
+        self._reader = reader
+        self._frames = dict(frames)
 
     @classmethod
     def read_parquet(cls, spark: SparkSession, folder: str) -> "LineTables":
-        """Read the seven tables from ``<folder>/<table>.parquet``."""
-        def read(name: str) -> DataFrame:
-            return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-        return cls(
-            manifest=read(schema.MANIFEST_TABLE),
-            ped=read(schema.PED_TABLE),
-            gado=read(schema.GADO_TABLE),
-            genes=read(schema.GENE_TABLE),
-            vars=read(schema.VARIANT_TABLE),
-            headers=read(schema.HEADER_TABLE),
-            comphet=read(schema.COMPHET_TABLE),
-        )
+        """Read the seven tables from ``<folder>/<table>.parquet`` as they are used."""
+        root = folder.rstrip("/")
+        return cls(reader=lambda kind: spark.read.parquet(f"{root}/{_TABLES[kind]}.parquet"))
 
     def of_kind(self, kind: str) -> DataFrame:
-        return getattr(self, kind)
+        if kind not in self._frames:
+            self._frames[kind] = self._reader(kind)
+        return self._frames[kind]
+
+    manifest = property(lambda self: self.of_kind("manifest"))
+    ped = property(lambda self: self.of_kind("ped"))
+    gado = property(lambda self: self.of_kind("gado"))
+    genes = property(lambda self: self.of_kind("genes"))
+    vars = property(lambda self: self.of_kind("vars"))
+    headers = property(lambda self: self.of_kind("headers"))
+    comphet = property(lambda self: self.of_kind("comphet"))
 
     def with_manifest(self, manifest: DataFrame) -> "LineTables":
         """The same files under another manifest, e.g. the lines received after a cutoff."""
-        return replace(self, manifest=manifest)
+        frames = {k: v for k, v in self._frames.items() if k != "manifest"}
+        return LineTables(reader=self._reader, manifest=manifest, **frames)
