@@ -324,3 +324,20 @@ def analysis_reports(spark: SparkSession, source_dir: str, work_dir: str | None
     store = os.path.join(work, "store")
     load(spark, _lines(spark, source_dir), store, "wide")
     return run_reports(spark, store, os.path.join(work, "reports"), os.path.join(work, "exports"))
+
+
+# ---------------------------------------------------------------- review queries
+
+def segregation_recount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upstream carrier counts beside the counts recomputed from genotypes and PED status."""
+    t = _wide(spark, source_dir)
+    return C.segregation_recount(t.vars, t.genos, t.samples)
+
+
+def candidate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per pedigree in each of the eleven reports."""
+    from kinvar.plans.reports import candidate_summary as summarise, compute_reports
+
+    t = _wide(spark, source_dir)
+    rare = A.rare_vars(t.vars)
+    return summarise(compute_reports(t, rare, A.comphet_rare(t.comphet, rare)))

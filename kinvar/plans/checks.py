@@ -205,3 +205,42 @@ def quarantine_short_lines_of(lines: LineTables) -> DataFrame:
     """Short lines of the files the valid manifest lines name (for loading part of a manifest)."""
     named = all_manifest_files(Cohort(lines).manifest).select("file_kind", "source_file").distinct()
     return quarantine_short_lines(lines).join(named, ["file_kind", "source_file"], "left_semi")
+
+
+def segregation_recount(records: DataFrame, genos: DataFrame, samples: DataFrame) -> DataFrame:
+    """Carrier counts recomputed from stored genotypes and PED status, beside the upstream counts.
+
+    Per wide record: heterozygous (GT 1) and homozygous (GT 2) affected (PED 2) and
+    unaffected (PED 1) samples among the genotypes stored for the record's site and
+    pedigree.  ``agrees`` is true when all four equal the counts the inheritance
+    tests use.  Records without stored genotypes get zero counts.
+    """
+    status = samples.select("pid", F.col("sample_id").alias("sampleID"), "affected")
+    typed = genos.join(status, ["pid", "sampleID"], "left").select(
+        "pid", "var_uniqueID",
+        ((F.col("GT") == 1) & (F.col("affected") == 2)).cast("long").alias("h_a"),
+        ((F.col("GT") == 2) & (F.col("affected") == 2)).cast("long").alias("o_a"),
+        ((F.col("GT") == 1) & (F.col("affected") == 1)).cast("long").alias("h_u"),
+        ((F.col("GT") == 2) & (F.col("affected") == 1)).cast("long").alias("o_u"),
+    )
+    per_site = typed.groupBy("pid", "var_uniqueID").agg(
+        F.count(F.lit(1)).alias("n_genotyped"),
+        F.coalesce(F.sum("h_a"), F.lit(0)).alias("het_aff_gt"),
+        F.coalesce(F.sum("o_a"), F.lit(0)).alias("hom_aff_gt"),
+        F.coalesce(F.sum("h_u"), F.lit(0)).alias("het_unaff_gt"),
+        F.coalesce(F.sum("o_u"), F.lit(0)).alias("hom_unaff_gt"),
+    )
+    zero = F.lit(0).cast("long")
+    joined = records.select("var_dbID", "pid", "gene", "var_uniqueID", "het_aff", "hom_aff", "het_unaff",
+                            "hom_unaff").join(per_site, ["pid", "var_uniqueID"], "left")
+    counts = {c: F.coalesce(F.col(c), zero) for c in
+              ("n_genotyped", "het_aff_gt", "hom_aff_gt", "het_unaff_gt", "hom_unaff_gt")}
+    agrees = (
+        F.col("het_aff").eqNullSafe(counts["het_aff_gt"]) & F.col("hom_aff").eqNullSafe(counts["hom_aff_gt"])
+        & F.col("het_unaff").eqNullSafe(counts["het_unaff_gt"])
+        & F.col("hom_unaff").eqNullSafe(counts["hom_unaff_gt"])
+    )
+    return joined.select(
+        "var_dbID", "pid", "gene", "var_uniqueID", "het_aff", "hom_aff", "het_unaff", "hom_unaff",
+        *[counts[c].alias(c) for c in counts], agrees.alias("agrees"),
+    )

@@ -61,6 +61,15 @@ def compute_reports(t: A.WideTables, rare: DataFrame, pairs_rare: DataFrame) ->
     return out
 
 
+def candidate_summary(reports: dict[str, DataFrame]) -> DataFrame:
+    """Per pedigree and report: the number of report rows, for triage of families with candidates."""
+    stacked = None
+    for name, df in reports.items():
+        one = df.select("pid", F.lit(name).alias("report"))
+        stacked = one if stacked is None else stacked.unionByName(one)
+    return stacked.groupBy("pid", "report").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def pedigree_basis(t: A.WideTables) -> DataFrame:
     """Per pedigree: row counts of the tables its report rows depend on."""
     def counts(df: DataFrame, name: str) -> DataFrame:

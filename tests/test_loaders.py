@@ -105,3 +105,10 @@ def test_refresh_without_changes_keeps_reports(spark, small, tmp_path):
              reports.refresh_reports(spark, store, str(tmp_path / "r"), str(tmp_path / "e")).collect()}
     assert first == again
     assert os.path.isdir(tmp_path / "r" / "splice_recessive_vars" / "version=2")
+
+
+def test_candidate_summary_adds_up_to_each_report(spark, small):
+    summary = jobs.candidate_summary(spark, small)
+    totals = {r["report"]: r["n"] for r in summary.groupBy("report").agg(F.sum("n_rows").alias("n")).collect()}
+    assert totals.get("splice_recessive_vars", 0) == jobs.rare_vars_splice(spark, small).count()
+    assert totals.get("regSV_comphet_vars", 0) == jobs.comphet_reg_sv_coding_anno(spark, small).count()
