@@ -36,11 +36,21 @@ def last_wins(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
-def later_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = LOAD_ORDER,
+def later_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str] = LOAD_ORDER,
                kept: Sequence[str] = ()) -> DataFrame:
-    """The rows first-wins drops, each with ``kept_<c>`` columns from its key's kept row."""
-    w = Window.partitionBy(*keys).orderBy(*_order(order, descending=False))
-    out = df.withColumn(_RANK, F.row_number().over(w))
-    for c in kept:
-        out = out.withColumn(f"kept_{c}", F.first(F.col(c)).over(w))
-    return out.where(F.col(_RANK) > 1).drop(_RANK)
+    """The rows first-wins drops, each with ``kept_<c>`` columns from its key's kept row.
+
+    The kept rows come from :func:`first_wins` (limited before its shuffle); every
+    row is then equi-joined to its key's kept row, a join whose one-row-per-key side
+    adaptive execution can broadcast or replicate when one key holds many copies.
+    """
+    winners = first_wins(df, keys, order).select(
+        *keys, *[F.col(c).alias(f"_first_{c}") for c in order],
+        *[F.col(c).alias(f"kept_{c}") for c in kept],
+    )
+    joined = df.join(winners, [df[k].eqNullSafe(winners[k]) for k in keys]).drop(*[winners[k] for k in keys])
+    is_kept = None
+    for c in order:
+        same = F.col(c).eqNullSafe(F.col(f"_first_{c}"))
+        is_kept = same if is_kept is None else is_kept & same
+    return joined.where(~is_kept).drop(*[f"_first_{c}" for c in order])

@@ -7,7 +7,7 @@ included), a gene's rank is the one on its last line, and its percentile is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinvar.functions.convert import printf_3f, to_long
@@ -21,12 +21,11 @@ def gado_percentile(tagged_gado: DataFrame) -> DataFrame:
     (``manifest_line``, ``pid``, ``line_no``, ``gene``, ``rank``).  Returns
     ``manifest_line, pid, gene, rank, n_lines, gado_perc``.
     """
-    per_file = Window.partitionBy("manifest_line")
-    counted = tagged_gado.select(
-        "manifest_line", "pid", "gene", "line_no", "rank",
-        F.count(F.lit(1)).over(per_file).alias("n_lines"),
-    )
-    last = last_wins(counted, ["manifest_line", "gene"], ["line_no"])
+    # N per ranking file comes from a partial aggregation (one row per manifest line),
+    # so a very large file is never gathered into one task.
+    n_lines = tagged_gado.groupBy("manifest_line").agg(F.count(F.lit(1)).alias("n_lines"))
+    last = last_wins(tagged_gado.select("manifest_line", "pid", "gene", "line_no", "rank"),
+                     ["manifest_line", "gene"], ["line_no"]).join(n_lines, "manifest_line")
     rank = to_long("rank")
     return last.select(
         "manifest_line",

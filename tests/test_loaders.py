@@ -32,9 +32,11 @@ def _counts(df):
     return {r["table_name"]: r["row_count"] for r in df.collect()}
 
 
-def test_wide_load_writes_tables_equal_to_builders_and_reruns(spark, odd, tmp_path):
+def test_wide_load_writes_tables_equal_to_builders_and_reruns(spark, small, tmp_path):
+    odd = small
     store = str(tmp_path / "store")
     first = _counts(jobs.load_wide(spark, odd, store))
+    assert first["vars"] > 0
     assert set(first) == {"family", "samples", "genes", "genes_hpo", "vars", "comphet", "genos"}
     assert rows_of(read_table(spark, store, "comphet")) == rows_of(jobs.table_comphet(spark, odd))
     stored_vars = read_table(spark, store, "vars")
@@ -82,7 +84,8 @@ def test_reports_are_exported_in_rank_order(spark, small, tmp_path):
     assert keys == sorted(keys)
 
 
-def test_append_twice_changes_nothing(spark, odd, tmp_path):
+def test_append_twice_changes_nothing(spark, small, tmp_path):
+    odd = small
     lines = LineTables.read_parquet(spark, odd)
     cutoff = lines.manifest.agg(F.percentile_approx("received_at", 0.5)).first()[0]
     store = str(tmp_path / "store")
@@ -92,6 +95,7 @@ def test_append_twice_changes_nothing(spark, odd, tmp_path):
     twice = _counts(append_new_families(spark, lines, store, cutoff))
     full = _counts(jobs.load_wide(spark, odd, str(tmp_path / "full")))
     assert once == twice == full
+    assert full["vars"] > len(before) > 0
     after = rows_of(read_table(spark, store, "vars"))
     assert set(before) <= set(after)
 
