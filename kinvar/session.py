@@ -17,8 +17,11 @@ from pyspark.sql import SparkSession
 # Settings kinvar relies on: adaptive execution measures shuffle sizes at run time, so
 # joins against small sides (manifest, family, headers) become broadcasts only once their
 # measured size is under the threshold, skewed shuffle partitions are split, and small
-# ones are coalesced.
+# ones are coalesced.  The 64-field conversion projection generates methods too large
+# for the JIT compiler; the huge-method limit makes such stages fall back to
+# interpreted evaluation, which measured faster than uncompiled generated code.
 RECOMMENDED_CONF = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
