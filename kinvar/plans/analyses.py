@@ -144,9 +144,14 @@ def with_family_and_phenotype(rare: DataFrame, family: DataFrame, genes_hpo: Dat
     )
 
 
-def ranked(df: DataFrame, *then: str) -> DataFrame:
+def rank_order(*then: str) -> list[Column]:
     """Best gene first within each pedigree: pid ascending, gado_perc descending, NULL last."""
-    return df.orderBy(F.col("pid").asc(), F.col("gado_perc").desc_nulls_last(), *[F.col(c).asc() for c in then])
+    return [F.col("pid").asc(), F.col("gado_perc").desc_nulls_last(), *[F.col(c).asc() for c in then]]
+
+
+def ranked(df: DataFrame, *then: str) -> DataFrame:
+    """The rows in report order (see :func:`rank_order`)."""
+    return df.orderBy(*rank_order(*then))
 
 
 def select_single(rare: DataFrame, family: DataFrame, genes_hpo: DataFrame, predicate: Column,

@@ -102,7 +102,7 @@ def read_report(spark: SparkSession, reports_dir: str, name: str, version: int)
 
 
 def _export(df: DataFrame, name: str, export_dir: str) -> None:
-    write_tsv(A.ranked(df, *_order(name)), os.path.join(export_dir, f"{name}.tsv"))
+    write_tsv(df, os.path.join(export_dir, f"{name}.tsv"), A.rank_order(*_order(name)))
 
 
 def _write_version(spark: SparkSession, reports: dict[str, DataFrame], basis: DataFrame,

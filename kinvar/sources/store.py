@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -44,15 +44,18 @@ def table_exists(spark: SparkSession, store: str, name: str) -> bool:
     return read_table(spark, store, name, required=False) is not None
 
 
-def write_tsv(df: DataFrame, path: str) -> str:
+def write_tsv(df: DataFrame, path: str, order: Sequence[Column] = ()) -> str:
     """Export as one tab-separated file with a header line, unquoted, NULL as empty text.
 
-    Rows keep the DataFrame's order.  The file is written by one task inside the
-    folder ``path``; reports are filtered candidate lists, a small fraction of the
-    records.
+    The file is written by one task, which also sorts the rows by ``order``; reports
+    are filtered candidate lists, a small fraction of the records, and a single file
+    needs a single writer anyway, so no range-partitioning pass is spent on them.
     """
+    one = df.coalesce(1)
+    if order:
+        one = one.sortWithinPartitions(*order)
     (
-        df.coalesce(1).write.mode("overwrite")
+        one.write.mode("overwrite")
         .option("sep", "\t").option("header", True).option("quote", "")
         .option("nullValue", "").option("emptyValue", "")
         .csv(path)
