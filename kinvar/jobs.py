@@ -322,7 +322,8 @@ def analysis_reports(spark: SparkSession, source_dir: str, work_dir: str | None
 
     work = work_dir or scratch_path(spark, "analysis")
     store = os.path.join(work, "store")
-    load(spark, _lines(spark, source_dir), store, "wide")
+    # The reports read records, pairs, families and phenotype rows, not genotypes.
+    load(spark, _lines(spark, source_dir), store, "wide", with_genos=False)
     return run_reports(spark, store, os.path.join(work, "reports"), os.path.join(work, "exports"))
 
 

@@ -26,7 +26,7 @@ from kinvar.plans import checks, tables
 from kinvar.sources.cohort import Cohort
 from kinvar.sources.lines import LineTables
 from kinvar.sources.manifest import scan_manifest
-from kinvar.sources.store import row_counts, write_table
+from kinvar.sources.store import row_counts, run_concurrently, write_table, write_tables
 
 WIDE = "wide"
 SPLIT = "split"
@@ -99,21 +99,33 @@ def cluster_columns(layout: str, name: str) -> tuple[str, ...]:
     return _CLUSTER_OVERRIDES.get((layout, name), schema.CLUSTER_COLUMNS.get(name, ()))
 
 
-def write_side_outputs(lines: LineTables, store: str, layout: str) -> None:
-    """Rejected manifest lines, quarantined short lines, per-file line counts."""
-    write_table(scan_manifest(lines.manifest, with_ordinal=False).rejected, store, REJECTED_MANIFEST)
-    write_table(checks.quarantine_short_lines_of(lines), store, QUARANTINE)
-    write_table(checks.load_counts(lines), store, LOAD_COUNTS)
+def side_outputs(lines: LineTables, layout: str) -> dict[str, DataFrame]:
+    """Rejected manifest lines, quarantined short lines, per-file line counts (and unknown pair members)."""
+    out = {
+        REJECTED_MANIFEST: scan_manifest(lines.manifest, with_ordinal=False).rejected,
+        QUARANTINE: checks.quarantine_short_lines_of(lines),
+        LOAD_COUNTS: checks.load_counts(lines),
+    }
     if layout == NORMALIZED:
-        write_table(tables.unknown_pair_members(Cohort(lines)), store, UNKNOWN_PAIR_MEMBERS)
+        out[UNKNOWN_PAIR_MEMBERS] = tables.unknown_pair_members(Cohort(lines))
+    return out
+
+
+def write_side_outputs(lines: LineTables, store: str, layout: str) -> None:
+    run_concurrently({name: (lambda n=name, d=df: write_table(d, store, n))
+                      for name, df in side_outputs(lines, layout).items()})
 
 
 def load(spark: SparkSession, lines: LineTables, store: str, layout: str = WIDE,
-         with_genos: bool = True) -> DataFrame:
-    """Build and write one layout under ``store``; returns ``table_name, row_count``."""
+         with_genos: bool = True, workers: int = 4) -> DataFrame:
+    """Build and write one layout under ``store``; returns ``table_name, row_count``.
+
+    Tables are independent, so up to ``workers`` of them are written at once.
+    """
     cohort = Cohort(lines)
     built = LAYOUTS[layout](cohort, with_genos)
-    write_side_outputs(lines, store, layout)
-    for name, df in built.items():
-        write_table(df, store, name, cluster_columns(layout, name))
+    outputs = {name: (df, cluster_columns(layout, name)) for name, df in built.items()}
+    outputs.update({name: (df, ()) for name, df in side_outputs(lines, layout).items()})
+    write_tables({name: df for name, (df, _) in outputs.items()}, store,
+                 lambda name: outputs[name][1], workers)
     return row_counts(spark, store, list(built))

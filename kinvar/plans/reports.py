@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinvar.plans import analyses as A
-from kinvar.sources.store import read_table, write_table, write_tsv
+from kinvar.sources.store import read_table, run_concurrently, write_table, write_tsv
 
 RARE_VARS = "rare_vars"
 COMPHET_RARE = "comphet_rare"
@@ -106,13 +106,16 @@ def _export(df: DataFrame, name: str, export_dir: str) -> None:
 
 
 def _write_version(spark: SparkSession, reports: dict[str, DataFrame], basis: DataFrame,
-                   reports_dir: str, export_dir: str, version: int) -> DataFrame:
-    counts = None
-    for name, df in reports.items():
+                   reports_dir: str, export_dir: str, version: int, workers: int = 4) -> DataFrame:
+    def write_one(name: str, df: DataFrame) -> None:
         path = _version_path(reports_dir, name, version)
         df.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        _export(stored, name, export_dir)
+        _export(spark.read.parquet(path), name, export_dir)
+
+    run_concurrently({name: (lambda n=name, d=df: write_one(n, d)) for name, df in reports.items()}, workers)
+    counts = None
+    for name in reports:
+        stored = spark.read.parquet(_version_path(reports_dir, name, version))
         one = stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
         counts = one if counts is None else counts.unionByName(one)
     basis.write.mode("overwrite").parquet(_version_path(reports_dir, BASIS, version))

@@ -9,7 +9,8 @@ pedigree, which would make far too many small files.
 from __future__ import annotations
 
 import os
-from typing import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,28 @@ def write_table(df: DataFrame, store: str, name: str, cluster_by: Sequence[str]
     return path
 
 
+def run_concurrently(actions: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent Spark actions (such as table writes) from a small thread pool.
+
+    Each action is its own Spark job; running several at once keeps executors busy
+    while one job waits on a single-task stage.  The first failure is raised.
+    """
+    if workers <= 1 or len(actions) <= 1:
+        return {name: action() for name, action in actions.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(actions))) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
+def write_tables(tables: dict[str, DataFrame], store: str, cluster_by: Callable[[str], Sequence[str]],
+                 workers: int = 4) -> None:
+    """Write several tables under ``store`` concurrently, each clustered by ``cluster_by(name)``."""
+    run_concurrently(
+        {name: (lambda n=name, d=df: write_table(d, store, n, cluster_by(n))) for name, df in tables.items()},
+        workers,
+    )
+
+
 def read_table(spark: SparkSession, store: str, name: str, required: bool = True) -> DataFrame | None:
     try:
         return spark.read.parquet(table_path(store, name))
