@@ -67,6 +67,11 @@ def test_split_and_normalized_layouts(spark, small, tmp_path):
     assert normalized["vars"] <= split["vars_scores"]
     assert set(normalized) == {"family", "samples", "genes", "genes_hpo", "vars", "consequence",
                                "segregation", "comphet"}
+    stored = str(tmp_path / "normalized")
+    assert rows_of(read_table(spark, stored, "segregation")) == rows_of(jobs.table_segregation(spark, small))
+    assert rows_of(read_table(spark, stored, "comphet")) == rows_of(jobs.table_comphet_members(spark, small))
+    assert rows_of(read_table(spark, str(tmp_path / "split"), "vars_scores")) == rows_of(
+        jobs.table_vars_scores(spark, small))
 
 
 def test_reports_are_exported_in_rank_order(spark, small, tmp_path):
