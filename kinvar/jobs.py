@@ -78,66 +78,82 @@ def gado_percentile(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tables
 
 def table_family(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per pedigree with its size and affected count, from its first valid manifest line."""
     return T.family(_cohort(spark, source_dir))
 
 
 def table_samples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per person of each pedigree, from the PED files, first line winning."""
     return T.samples(_cohort(spark, source_dir))
 
 
 def table_genes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per gene with its constraint scores, the first gene-file line winning."""
     return T.genes(_cohort(spark, source_dir))
 
 
 def table_genes_hpo(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per pedigree and gene with phenotype scores and GADO percentile."""
     return T.genes_hpo(_cohort(spark, source_dir))
 
 
 def table_vars_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per pedigree and record, typed (the analysis columns of the wide table)."""
     return T.vars_wide(_cohort(spark, source_dir))
 
 
 def table_comphet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per pedigree and pair, with both member record keys."""
     return T.comphet(_cohort(spark, source_dir))
 
 
 def table_genos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Long-form genotypes: one row per site and sample, the first line winning."""
     return T.genos(_cohort(spark, source_dir))
 
 
 def table_vars_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split layout records: keys and the 21 record-level fields."""
     return T.vars_split(_cohort(spark, source_dir))
 
 
 def table_vars_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split layout site scores of every loaded variant line, not deduplicated."""
     return T.vars_scores(_cohort(spark, source_dir))
 
 
 def table_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalized layout: one row per site with its 43 site-level fields."""
     return T.sites(_cohort(spark, source_dir))
 
 
 def table_consequence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalized layout: one row per site and distinct annotation."""
     return T.consequence(_cohort(spark, source_dir))
 
 
 def table_segregation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalized layout: per pedigree, site segregation counts and pair affected counts."""
     return T.segregation(_cohort(spark, source_dir))
 
 
 def table_comphet_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalized layout pairs: one row per pair key and member site."""
     return T.comphet_members(_cohort(spark, source_dir))
 
 
 def resolve_pair_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pair lines with members resolved to site keys and the normalized pair key."""
     return T.resolve_pair_sites(_cohort(spark, source_dir))
 
 
 def unknown_pair_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pair members naming a record absent from their pedigree's variant file."""
     return T.unknown_pair_members(_cohort(spark, source_dir))
 
 
 def explode_pair_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per stored pair and distinct member record key."""
     pairs = T.comphet(_cohort(spark, source_dir))
     return _explode_pair_members(pairs).select(
         "var_dbID", "pid", "gene", "member_key", "num_aff", "tot_aff",
@@ -147,36 +163,44 @@ def explode_pair_members(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 def manifest_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pedigrees listed on several manifest lines, and whether the lines disagree."""
     return C.manifest_conflicts(_lines(spark, source_dir).manifest)
 
 
 def ped_pid_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PED lines whose pedigree id differs from the manifest pedigree naming the file."""
     return C.ped_pid_mismatch(_cohort(spark, source_dir))
 
 
 def site_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Site keys shared by records describing different variants."""
     return C.site_key_collisions(T.vars_wide(_cohort(spark, source_dir)))
 
 
 def sample_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sample ids used by several pedigrees, with the pedigree whose genotypes are kept."""
     return C.sample_id_collisions(T.samples_ordered(_cohort(spark, source_dir)))
 
 
 def record_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Variant lines dropped by first-wins, with the kept line and whether content differs."""
     return C.record_key_conflicts(T.typed_records(_cohort(spark, source_dir)))
 
 
 def gene_annotation_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genes whose gene-level scores differ between pedigrees' gene files."""
     return C.gene_annotation_conflicts(_cohort(spark, source_dir))
 
 
 def genotype_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each variant file's genotype header against its pedigree's PED samples."""
     return C.genotype_header_check(_cohort(spark, source_dir))
 
 
 # ---------------------------------------------------------------- analyses
 
 def rare_vars(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rare records: population AF below 1% and cohort AF below 5%."""
     return A.rare_vars(T.vars_wide(_cohort(spark, source_dir)))
 
 
@@ -191,95 +215,118 @@ def _pairs(spark: SparkSession, source_dir: str) -> tuple[A.WideTables, A.PairSe
 
 
 def comphet_rare(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs whose two members are both rare records."""
     t = _wide(spark, source_dir)
     return A.comphet_rare(t.comphet, A.rare_vars(t.vars))
 
 
 def rare_vars_splice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recessive splice candidates outside regulatory consequences."""
     return _single(spark, source_dir, A.rare_vars_splice)
 
 
 def rare_vars_splice_dnm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """De novo splice candidates in at least trios, outside regulatory consequences."""
     return _single(spark, source_dir, A.rare_vars_splice_dnm)
 
 
 def rare_exonic_sv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recessive candidates among rare exonic structural variants."""
     return _single(spark, source_dir, A.rare_exonic_sv)
 
 
 def rare_exonic_sv_dnm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """De novo or singleton-dominant exonic structural variants in at least trios."""
     return _single(spark, source_dir, A.rare_exonic_sv_dnm)
 
 
 def rare_vars_reg_sv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recessive candidates among structural variants in regulatory elements."""
     return _single(spark, source_dir, A.rare_vars_reg_sv)
 
 
 def rare_vars_reg_sv_dnm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """De novo structural variants in regulatory elements, in at least trios."""
     return _single(spark, source_dir, A.rare_vars_reg_sv_dnm)
 
 
 def dnm_ddd_genes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """De novo or singleton-dominant candidates in the developmental-disorder gene panel."""
     return _single(spark, source_dir, A.dnm_ddd_genes)
 
 
 def group_specific_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dominant VHL candidates in VHL pedigrees passing any variant-class rule."""
     return _single(spark, source_dir, A.group_specific_variants)
 
 
 def group_rules_all_pedigrees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dominant candidates passing any variant-class rule, in every pedigree and gene."""
     return _single(spark, source_dir, A.group_rules_all_pedigrees)
 
 
 def comphet_splice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segregating rare pairs with at least one splice-context member."""
     return _pairs(spark, source_dir)[1].comphet_splice()
 
 
 def comphet_splice_coding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Splice pairs with a coding member."""
     return _pairs(spark, source_dir)[1].comphet_splice_coding()
 
 
 def comphet_2splice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segregating rare pairs whose both members are splice-context variants."""
     return _pairs(spark, source_dir)[1].comphet_2splice()
 
 
 def comphet_exonic_sv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segregating rare pairs with at least one exonic structural-variant member."""
     return _pairs(spark, source_dir)[1].comphet_exonic_sv()
 
 
 def comphet_exonic_sv_coding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exonic-SV pairs with a coding or splice-site member."""
     return _pairs(spark, source_dir)[1].comphet_exonic_sv_coding()
 
 
 def comphet_2exonic_sv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segregating rare pairs whose both members are exonic structural variants."""
     return _pairs(spark, source_dir)[1].comphet_2exonic_sv()
 
 
 def comphet_reg_sv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segregating rare pairs with at least one regulatory structural-variant member."""
     return _pairs(spark, source_dir)[1].comphet_reg_sv()
 
 
 def comphet_reg_sv_coding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regulatory-SV pairs with a coding or splice-site member."""
     return _pairs(spark, source_dir)[1].comphet_reg_sv_coding()
 
 
 def comphet_splice_coding_anno(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members of splice-plus-coding pairs with site, consequence, scores and frequencies."""
     return A.comphet_splice_coding_anno(*_pairs(spark, source_dir))
 
 
 def comphet_exonic_sv_coding_anno(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members of exonic-SV-plus-coding pairs with site, consequence, CADD and frequencies."""
     return A.comphet_exonic_sv_coding_anno(*_pairs(spark, source_dir))
 
 
 def comphet_2exonic_sv_anno(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members of two-exonic-SV pairs, without family size."""
     return A.comphet_2exonic_sv_anno(*_pairs(spark, source_dir))
 
 
 def comphet_reg_sv_coding_anno(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members of regulatory-SV-plus-coding pairs with site, consequence, CADD and frequencies."""
     return A.comphet_reg_sv_coding_anno(*_pairs(spark, source_dir))
 
 
 def report_genotypes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stored sample genotype behind each recessive splice candidate."""
     t = _wide(spark, source_dir)
     return A.report_genotypes(t, A.rare_vars_splice(t, A.rare_vars(t.vars)))
 
