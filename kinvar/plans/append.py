@@ -25,7 +25,7 @@ from kinvar.plans.layouts import (
     LOAD_COUNTS, QUARANTINE, REJECTED_MANIFEST, cluster_columns, wide_tables, WIDE,
 )
 from kinvar.plans import checks
-from kinvar.sources.cohort import Cohort
+from kinvar.sources.cohort import Cohort, lines_named_by
 from kinvar.sources.lines import LineTables
 from kinvar.sources.manifest import scan_manifest
 from kinvar.sources.store import read_table, row_counts, write_table
@@ -58,7 +58,7 @@ def append_new_families(spark: SparkSession, lines: LineTables, store: str, cuto
 
     Returns ``table_name, row_count`` of the tables after the job.
     """
-    new_lines = lines.with_manifest(received_since(lines.manifest, cutoff))
+    new_lines = lines_named_by(lines, received_since(lines.manifest, cutoff))
     built = wide_tables(Cohort(new_lines), with_genos)
     for name, fresh in built.items():
         stored = read_table(spark, store, name, required=False)

@@ -10,9 +10,13 @@ file named by two manifest lines yields its lines twice, once per manifest line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kinvar.sources.lines import LineTables, complete_lines, data_lines
-from kinvar.sources.manifest import manifest_files, valid_manifest
+from kinvar.sources.manifest import all_manifest_files, manifest_files, valid_manifest
+
+# Most file paths a part of the manifest may push into the line-table scans as a literal filter.
+MAX_PUSHED_FILES = 10_000
 
 
 class Cohort:
@@ -48,3 +52,21 @@ def scan_cohort(lines: LineTables) -> DataFrame:
     return Cohort(lines).tagged("vars").select(
         "manifest_line", "pid", "tot_aff", "source_file", "line_no", "rec_id",
     )
+
+
+def lines_named_by(lines: LineTables, manifest: DataFrame, max_files: int = MAX_PUSHED_FILES) -> LineTables:
+    """The line tables under ``manifest``, restricted to the files it names.
+
+    For a part of the manifest (a stream batch, newly received lines) the named
+    files are few.  When their number is at most ``max_files`` (counted first), the
+    paths go into every line-table scan as an ``IN`` filter, which Parquet statistics
+    use to skip row groups of tables stored in path order; beyond that the join on
+    ``source_file`` alone selects the lines.
+    """
+    named = all_manifest_files(valid_manifest(manifest)).select("source_file").distinct()
+    if named.count() > max_files:
+        return lines.with_manifest(manifest)
+    paths = [r["source_file"] for r in named.collect()]
+    frames = {kind: lines.of_kind(kind).where(F.col("source_file").isin(paths))
+              for kind in ("ped", "gado", "genes", "vars", "headers", "comphet")}
+    return LineTables(manifest=manifest, **frames)

@@ -19,22 +19,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinvar import schema
 from kinvar.operators.dedup import first_wins
 from kinvar.plans import checks
 from kinvar.plans.layouts import QUARANTINE, WIDE, cluster_columns, wide_tables
-from kinvar.sources.cohort import Cohort
+from kinvar.sources.cohort import Cohort, lines_named_by
 from kinvar.sources.lines import LineTables
-from kinvar.sources.manifest import all_manifest_files, valid_manifest
 from kinvar.sources.store import row_counts, run_concurrently, write_table
 
 LOG = "_ingest_log"
 ORDER = {"genos": ("manifest_line", "line_no", "slot")}
-# Most file paths a batch may push into the line-table scans as a literal filter.
-MAX_PUSHED_FILES = 10_000
 
 
 def _log_path(store: str, name: str, batch_id: int | None = None) -> str:
@@ -42,27 +38,10 @@ def _log_path(store: str, name: str, batch_id: int | None = None) -> str:
     return base if batch_id is None else os.path.join(base, f"batch_id={batch_id}")
 
 
-def batch_line_tables(lines: LineTables, batch: DataFrame) -> LineTables:
-    """The line tables restricted to the files a batch of manifest lines names.
-
-    A batch names at most five files per manifest line.  When their number is under
-    :data:`MAX_PUSHED_FILES` (counted first), the paths go into every line-table scan
-    as an ``IN`` filter, which Parquet statistics use to skip row groups of tables
-    stored in path order; a larger batch is left to the join on ``source_file``.
-    """
-    named = all_manifest_files(valid_manifest(batch)).select("source_file").distinct()
-    if named.count() > MAX_PUSHED_FILES:
-        return lines.with_manifest(batch)
-    paths = [r["source_file"] for r in named.collect()]
-    frames = {kind: lines.of_kind(kind).where(F.col("source_file").isin(paths))
-              for kind in ("ped", "gado", "genes", "vars", "headers", "comphet")}
-    return LineTables(manifest=batch, **frames)
-
-
 def ingest_batch(lines: LineTables, batch: DataFrame, store: str, batch_id: int,
                  with_genos: bool = True) -> None:
     """Load one batch of manifest lines into the log (idempotent per ``batch_id``)."""
-    batch_lines = batch_line_tables(lines, batch)
+    batch_lines = lines_named_by(lines, batch)
     built = wide_tables(Cohort(batch_lines), with_genos, with_order=True)
     built[QUARANTINE] = checks.quarantine_short_lines_of(batch_lines)
     run_concurrently({
