@@ -21,14 +21,25 @@ def table_path(store: str, name: str) -> str:
     return os.path.join(store, name)
 
 
+# Largest number of rows per written file.  Range partitions hold consecutive key
+# ranges, so capped files stay sorted and keep tight min/max statistics.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
 def write_table(df: DataFrame, store: str, name: str, cluster_by: Sequence[str] = (),
                 mode: str = "overwrite") -> str:
-    """Write one table; ``overwrite`` replaces an earlier run's table of the same name."""
+    """Write one table; ``overwrite`` replaces an earlier run's table of the same name.
+
+    With ``cluster_by`` the rows are range-partitioned and sorted on those columns.
+    The number of ranges is ``spark.sql.shuffle.partitions``, which adaptive
+    execution coalesces when partitions are small; files are capped at
+    :data:`MAX_ROWS_PER_FILE` rows.
+    """
     out = df
     if cluster_by:
         out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     path = table_path(store, name)
-    out.write.mode(mode).parquet(path)
+    out.write.mode(mode).option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(path)
     return path
 
 
