@@ -1,21 +1,22 @@
 """Compound-heterozygote pair selection and annotation.
 
-A pair names two member records.  Selection works on member flags: the rare
-records are projected once to their key plus one boolean per record class, and
-that narrow table is joined to the pairs on ``v1`` and again on ``v2``.  Both
-are equi-joins on the member key, so no nested-loop or OR-join is planned, and
-the second join reuses the first one's shuffle of the flag table.  "Either
-member" and "both members" are then plain filters over the two flag sets.
-
-Annotation turns each pair into one row per distinct member key and equi-joins
-the records on it, which replaces the ``var_dbID = v1 OR var_dbID = v2`` join.
+A pair names two member records.  Each pair is turned into one row per distinct
+member key and equi-joined once to the records, which replaces the
+``var_dbID = v1 OR var_dbID = v2`` join.  The joined rows carry one boolean per
+record class plus the columns an annotation shows; a window over the pair id
+(at most two rows per group) then tells whether either or both members are in
+each class, and whether every member was found.  One shuffle of the records
+serves the selection and the annotation alike.
+
+:func:`member_flags` and :func:`pairs_with_members` give the same selection as
+two joins of a narrow flag table on ``v1`` and on ``v2``.
 """
 
 from __future__ import annotations
 
-from typing import Mapping
+from typing import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinvar.functions.predicates import holds
@@ -68,3 +69,34 @@ def annotate_members(pairs: DataFrame, records: DataFrame, member_columns: list[
     members = explode_pair_members(pairs)
     rec = records.select(F.col("var_dbID").alias("member_key"), *member_columns)
     return members.join(rec, "member_key")
+
+
+def flag_pair_members(pairs: DataFrame, records: DataFrame, classes: Mapping[str, Column],
+                      member_columns: Sequence[str] = ()) -> DataFrame:
+    """One row per pair and member record, with per-pair ``any_<class>`` and ``all_<class>``.
+
+    Only pairs whose every distinct member has a row in ``records`` are kept, so
+    with the rare records this is the rare-pair set.  A self pair has one member,
+    which counts as both.  ``member_columns`` are carried from the record.
+    """
+    members = pairs.select(*PAIR_COLUMNS, F.explode(F.array_distinct(F.array("v1", "v2"))).alias("member_key"))
+    rec = records.select(
+        F.col("var_dbID").alias("member_key"),
+        *[holds(pred).alias(f"is_{name}") for name, pred in classes.items()],
+        *member_columns,
+    )
+    per_pair = Window.partitionBy("var_dbID")
+    joined = members.join(rec, "member_key")
+    n_members = F.size(F.array_distinct(F.array("v1", "v2")))
+    flagged = joined.select(
+        "*",
+        F.count(F.lit(1)).over(per_pair).alias("_found"),
+        *[F.bool_or(f"is_{name}").over(per_pair).alias(f"any_{name}") for name in classes],
+        *[F.bool_and(f"is_{name}").over(per_pair).alias(f"all_{name}") for name in classes],
+    )
+    return flagged.where(F.col("_found") == n_members).drop("_found", *[f"is_{name}" for name in classes])
+
+
+def one_row_per_pair(flagged: DataFrame) -> DataFrame:
+    """The pair rows of :func:`flag_pair_members` output (its ``v1`` member row)."""
+    return flagged.where(F.col("member_key") == F.col("v1")).select(*PAIR_COLUMNS)

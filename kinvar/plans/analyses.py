@@ -20,10 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinvar.functions import predicates as P
-from kinvar.operators.pairs import (
-    PAIR_COLUMNS, annotate_members, both_members, either_member, member_flags,
-    pairs_with_members,
-)
+from kinvar.operators.pairs import PAIR_COLUMNS, annotate_members, flag_pair_members, one_row_per_pair
 from kinvar.plans import tables
 from kinvar.sources.cohort import Cohort
 from kinvar.sources.lines import LineTables
@@ -223,53 +220,104 @@ def group_specific_variants(t: WideTables, rare: DataFrame, gene: str = "VHL",
 
 # ---------------------------------------------------------------- pairs
 
+# Member columns any pair annotation shows.
+MEMBER_COLUMNS = _MEMBER_SITE + SPLICE + ("CADD_PhredScore",) + FREQ
+
+
 class PairSelection:
-    """Rare pairs with member flags for every record class, built once and filtered per analysis."""
+    """Rare pairs with per-pair class flags, built once and filtered per analysis.
+
+    ``pairs`` are joined once to ``rare`` by member key (see
+    :func:`kinvar.operators.pairs.flag_pair_members`); the member rows also carry
+    the columns the annotations show.  Every selected pair has both members rare,
+    so annotating from the rare records equals annotating from all records.
+    """
 
     def __init__(self, pairs: DataFrame, rare: DataFrame):
-        flags = member_flags(rare, {name: make() for name, make in PAIR_CLASSES.items()})
-        self.flagged = pairs_with_members(pairs, flags)
+        classes = {name: make() for name, make in PAIR_CLASSES.items()}
+        self.members = flag_pair_members(pairs, rare, classes, MEMBER_COLUMNS)
+
+    def _member_rows(self, condition: Column) -> DataFrame:
+        return self.members.where(condition)
 
     def _pairs(self, condition: Column) -> DataFrame:
-        return self.flagged.where(condition).select(*PAIR_COLUMNS)
+        return one_row_per_pair(self._member_rows(condition))
 
     def comphet_rare(self) -> DataFrame:
-        return self.flagged.select(*PAIR_COLUMNS)
+        return one_row_per_pair(self.members)
+
+    @staticmethod
+    def splice() -> Column:
+        return P.holds(P.pair_segregates()) & F.col("any_splice_context")
+
+    @staticmethod
+    def splice_coding() -> Column:
+        return PairSelection.splice() & F.col("any_coding_for_splice")
+
+    @staticmethod
+    def both_splice() -> Column:
+        return P.holds(P.pair_segregates()) & F.col("all_splice_context")
+
+    @staticmethod
+    def exonic_sv() -> Column:
+        return P.holds(P.pair_segregates()) & F.col("any_exonic_sv")
+
+    @staticmethod
+    def exonic_sv_coding() -> Column:
+        return PairSelection.exonic_sv() & F.col("any_coding_for_sv")
+
+    @staticmethod
+    def both_exonic_sv() -> Column:
+        return P.holds(P.pair_segregates()) & F.col("all_exonic_sv")
+
+    @staticmethod
+    def reg_sv() -> Column:
+        return P.holds(P.pair_segregates()) & F.col("any_regulatory_sv")
+
+    @staticmethod
+    def reg_sv_coding() -> Column:
+        return PairSelection.reg_sv() & F.col("any_coding_for_sv")
 
     def comphet_splice(self) -> DataFrame:
         """Segregating pairs with at least one splice-context member (Q5)."""
-        return self._pairs(P.holds(P.pair_segregates()) & either_member("splice_context"))
+        return self._pairs(self.splice())
 
     def comphet_splice_coding(self) -> DataFrame:
         """Splice pairs with a coding member (Q6)."""
-        return self._pairs(P.holds(P.pair_segregates()) & either_member("splice_context")
-                           & either_member("coding_for_splice"))
+        return self._pairs(self.splice_coding())
 
     def comphet_2splice(self) -> DataFrame:
         """Segregating pairs whose both members are splice-context variants (Q8)."""
-        return self._pairs(P.holds(P.pair_segregates()) & both_members("splice_context"))
+        return self._pairs(self.both_splice())
 
     def comphet_exonic_sv(self) -> DataFrame:
         """Segregating pairs with at least one exonic SV member (Q11)."""
-        return self._pairs(P.holds(P.pair_segregates()) & either_member("exonic_sv"))
+        return self._pairs(self.exonic_sv())
 
     def comphet_exonic_sv_coding(self) -> DataFrame:
         """Exonic SV pairs with a coding or splice-site member (Q12)."""
-        return self._pairs(P.holds(P.pair_segregates()) & either_member("exonic_sv")
-                           & either_member("coding_for_sv"))
+        return self._pairs(self.exonic_sv_coding())
 
     def comphet_2exonic_sv(self) -> DataFrame:
         """Segregating pairs whose both members are exonic SVs (Q14)."""
-        return self._pairs(P.holds(P.pair_segregates()) & both_members("exonic_sv"))
+        return self._pairs(self.both_exonic_sv())
 
     def comphet_reg_sv(self) -> DataFrame:
         """Segregating pairs with at least one regulatory SV member (Q18)."""
-        return self._pairs(P.holds(P.pair_segregates()) & either_member("regulatory_sv"))
+        return self._pairs(self.reg_sv())
 
     def comphet_reg_sv_coding(self) -> DataFrame:
         """Regulatory SV pairs with a coding or splice-site member (Q19)."""
-        return self._pairs(P.holds(P.pair_segregates()) & either_member("regulatory_sv")
-                           & either_member("coding_for_sv"))
+        return self._pairs(self.reg_sv_coding())
+
+    def annotated(self, condition: Column, t: "WideTables", columns: Sequence[str],
+                  with_family: bool = True) -> DataFrame:
+        """Member rows of the pairs passing ``condition``, with family size and gene score, ranked."""
+        out = self._member_rows(condition)
+        if with_family:
+            out = out.join(t.family.select("pid", "n_all"), "pid")
+        out = out.join(t.genes_hpo.select("pid", "gene", "gado_perc"), ["pid", "gene"])
+        return ranked(out.select(*columns), "var_dbID")
 
 
 def annotate_pairs(pairs: DataFrame, t: WideTables, columns: Sequence[str],
@@ -291,22 +339,22 @@ def annotate_pairs(pairs: DataFrame, t: WideTables, columns: Sequence[str],
 
 def comphet_splice_coding_anno(t: WideTables, sel: PairSelection) -> DataFrame:
     """Members of splice-plus-coding pairs with site, consequence, scores and frequencies (Q7)."""
-    return annotate_pairs(sel.comphet_splice_coding(), t, SPLICE_PAIR_COLUMNS)
+    return sel.annotated(sel.splice_coding(), t, SPLICE_PAIR_COLUMNS)
 
 
 def comphet_exonic_sv_coding_anno(t: WideTables, sel: PairSelection) -> DataFrame:
     """Members of exonic-SV-plus-coding pairs (Q13)."""
-    return annotate_pairs(sel.comphet_exonic_sv_coding(), t, SV_PAIR_COLUMNS)
+    return sel.annotated(sel.exonic_sv_coding(), t, SV_PAIR_COLUMNS)
 
 
 def comphet_2exonic_sv_anno(t: WideTables, sel: PairSelection) -> DataFrame:
     """Members of two-exonic-SV pairs, without family size (Q15)."""
-    return annotate_pairs(sel.comphet_2exonic_sv(), t, SV_BOTH_PAIR_COLUMNS, with_family=False)
+    return sel.annotated(sel.both_exonic_sv(), t, SV_BOTH_PAIR_COLUMNS, with_family=False)
 
 
 def comphet_reg_sv_coding_anno(t: WideTables, sel: PairSelection) -> DataFrame:
     """Members of regulatory-SV-plus-coding pairs (Q20)."""
-    return annotate_pairs(sel.comphet_reg_sv_coding(), t, SV_PAIR_COLUMNS)
+    return sel.annotated(sel.reg_sv_coding(), t, SV_PAIR_COLUMNS)
 
 
 # ---------------------------------------------------------------- review
