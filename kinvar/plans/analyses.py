@@ -233,9 +233,16 @@ class PairSelection:
     so annotating from the rare records equals annotating from all records.
     """
 
-    def __init__(self, pairs: DataFrame, rare: DataFrame):
-        classes = {name: make() for name, make in PAIR_CLASSES.items()}
-        self.members = flag_pair_members(pairs, rare, classes, MEMBER_COLUMNS)
+    def __init__(self, pairs: DataFrame | None, rare: DataFrame | None, members: DataFrame | None = None):
+        if members is None:
+            classes = {name: make() for name, make in PAIR_CLASSES.items()}
+            members = flag_pair_members(pairs, rare, classes, MEMBER_COLUMNS)
+        self.members = members
+
+    @classmethod
+    def from_members(cls, members: DataFrame) -> "PairSelection":
+        """A selection over already flagged member rows (for instance a stored copy)."""
+        return cls(None, None, members)
 
     def _member_rows(self, condition: Column) -> DataFrame:
         return self.members.where(condition)

@@ -25,6 +25,7 @@ from kinvar.sources.store import read_table, run_concurrently, write_table, writ
 
 RARE_VARS = "rare_vars"
 COMPHET_RARE = "comphet_rare"
+PAIR_MEMBERS = "pair_members"
 BASIS = "basis"
 
 # Report name -> (kind, analysis); single-variant reports take the rare records,
@@ -52,9 +53,10 @@ def _order(name: str) -> tuple[str, ...]:
     return _PAIR_ORDER if REPORTS[name][0] == "pairs" else ()
 
 
-def compute_reports(t: A.WideTables, rare: DataFrame, pairs_rare: DataFrame) -> dict[str, DataFrame]:
+def compute_reports(t: A.WideTables, rare: DataFrame, pairs_rare: DataFrame,
+                    sel: A.PairSelection | None = None) -> dict[str, DataFrame]:
     """Every report as a lazy DataFrame over the given tables."""
-    sel = A.PairSelection(pairs_rare, rare)
+    sel = sel or A.PairSelection(pairs_rare, rare)
     out = {}
     for name, (kind, fn) in REPORTS.items():
         out[name] = fn(t, rare) if kind == "single" else fn(t, sel)
@@ -129,7 +131,10 @@ def analysis_reports(spark: SparkSession, store: str, reports_dir: str, export_d
     rare = read_table(spark, reports_dir, RARE_VARS)
     write_table(A.comphet_rare(t.comphet, rare), reports_dir, COMPHET_RARE, ("pid", "gene"))
     pairs_rare = read_table(spark, reports_dir, COMPHET_RARE)
-    reports = compute_reports(t, rare, pairs_rare)
+    # The flagged pair members feed four reports; store them once.
+    write_table(A.PairSelection(pairs_rare, rare).members, reports_dir, PAIR_MEMBERS, ("pid", "gene"))
+    sel = A.PairSelection.from_members(read_table(spark, reports_dir, PAIR_MEMBERS))
+    reports = compute_reports(t, rare, pairs_rare, sel)
     version = (latest_version(spark, reports_dir) or 0) + 1
     return _write_version(spark, reports, pedigree_basis(t), reports_dir, export_dir, version)
 
