@@ -46,7 +46,7 @@ def manifest_row(line: int, pid: str, n_all="3", n_aff="1", day: int = 1, files:
 
 
 def variant_row(source_file: str, line_no: int, genotypes=None, **fields):
-    """A variant line with defaults for every field; ``fields`` override by name."""
+    """A made-up variant line for tests, with defaults for every field; ``fields`` override by name."""
     defaults = {name: "0" for name in schema.VARIANT_FIELD_NAMES}
     defaults.update({
         "rec_id": f"rec{line_no}", "var_id": f"v{line_no}", "gene": "G1", "chr": "chr1",

@@ -15,6 +15,7 @@ def _one_column(spark, values):
 
 
 def test_to_double_accepts_plain_decimals_only(spark):
+    # Made-up field texts, including malformed ones.
     texts = ["1", "-2.5", "+.5", "5.", "1e3", "1.5E-2", "NA", "", "NaN", "Infinity", "inf", " 1",
              "1d", "0x10", "1.2.3", "e5", "-", None]
     got = [r[0] for r in _one_column(spark, texts).select(to_double("x")).collect()]

@@ -24,6 +24,7 @@ def _gene_line(source, line_no, gene, pli="0.5", gado_z="1.0"):
 
 @pytest.fixture(scope="module")
 def cohort(spark):
+    # A made-up two-pedigree cohort with deliberately odd lines, invented for these tests.
     manifest = [
         manifest_row(1, "P1", "3", "1", day=1),
         manifest_row(2, "P2", "2", "1", day=2),
