@@ -389,3 +389,9 @@ def candidate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _wide(spark, source_dir)
     rare = A.rare_vars(t.vars)
     return summarise(compute_reports(t, rare, A.comphet_rare(t.comphet, rare)))
+
+
+def comphet_phase_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each rare pair's members sit in trans, per affected child with both parents."""
+    t = _wide(spark, source_dir)
+    return A.comphet_phase_check(t, A.comphet_rare(t.comphet, A.rare_vars(t.vars)))

@@ -388,3 +388,52 @@ def report_genotypes(t: WideTables, candidates: DataFrame) -> DataFrame:
 def lookup_pedigree_gene(records: DataFrame, pid: str, gene: str) -> DataFrame:
     """All records of one pedigree in one gene (exact text); pushed down to a clustered store."""
     return records.where((F.col("pid") == pid) & (F.col("gene") == gene))
+
+
+def comphet_phase_check(t: WideTables, pairs: DataFrame) -> DataFrame:
+    """Whether each pair's two members are inherited in trans, per affected child with both parents.
+
+    For every pair (distinct members) and every affected sample (PED status 2) of the
+    pair's pedigree whose father and mother are named in its PED row, the genotypes
+    of child, father and mother at both member sites come from the stored genotypes.
+    ``in_trans`` is true when each parent carries exactly one member and not the
+    same one; NULL when a parent's genotype is missing at either site.  One explode,
+    one genotype join and one aggregation per (pair, child).
+    """
+    sites = t.vars.select(F.col("var_dbID").alias("_m"), F.col("var_uniqueID").alias("_site"))
+    members = (
+        pairs.where(F.col("v1") != F.col("v2"))
+        .select("var_dbID", "pid", "gene", "v1", "v2")
+        .join(sites.withColumnRenamed("_m", "v1").withColumnRenamed("_site", "site1"), "v1")
+        .join(sites.withColumnRenamed("_m", "v2").withColumnRenamed("_site", "site2"), "v2")
+    )
+    children = t.samples.where(
+        (F.col("affected") == 2) & (F.col("father_id") != "0") & (F.col("mother_id") != "0")
+    ).select("pid", F.col("sample_id").alias("child"), "father_id", "mother_id")
+    slots = members.join(children, "pid").select(
+        "var_dbID", "pid", "gene", "child",
+        F.inline(F.array(*[
+            F.struct(F.lit(f"{who}{m}").alias("slot"), F.col(person).alias("sampleID"),
+                     F.col(f"site{m}").alias("var_uniqueID"))
+            for who, person in (("c", "child"), ("f", "father_id"), ("m", "mother_id"))
+            for m in (1, 2)
+        ])),
+    )
+    genos = t.genos.select("pid", "sampleID", "var_uniqueID", "GT")
+    gts = slots.join(genos, ["pid", "sampleID", "var_uniqueID"], "left")
+    per_child = gts.groupBy("var_dbID", "pid", "gene", "child").agg(*[
+        F.max(F.when(F.col("slot") == s, F.col("GT"))).alias(f"gt_{s}")
+        for s in ("c1", "c2", "f1", "f2", "m1", "m2")
+    ])
+    carries = {s: F.col(f"gt_{s}") >= 1 for s in ("f1", "f2", "m1", "m2")}
+    in_trans = (
+        (carries["f1"] & ~carries["f2"] & carries["m2"] & ~carries["m1"])
+        | (carries["f2"] & ~carries["f1"] & carries["m1"] & ~carries["m2"])
+    )
+    return per_child.select(
+        "var_dbID", "pid", "gene", F.col("child").alias("sample_id"),
+        F.col("gt_c1").alias("child_gt1"), F.col("gt_c2").alias("child_gt2"),
+        F.col("gt_f1").alias("father_gt1"), F.col("gt_f2").alias("father_gt2"),
+        F.col("gt_m1").alias("mother_gt1"), F.col("gt_m2").alias("mother_gt2"),
+        in_trans.alias("in_trans"),
+    )
