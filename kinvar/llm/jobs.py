@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinvar.llm import exact_copies as copies
-from kinvar.llm import mixing, packing, quality_rules
+from kinvar.llm import main_text, mixing, packing, quality_rules, warc
+from kinvar.session import scratch_path
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -35,3 +36,17 @@ def pack_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The place of every piece of every document in the packed training windows."""
     return packing.pack_documents(_table(spark, source_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return main_text.extract_main_text(_table(spark, source_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in a new folder and list the records read back from them."""
+    path = scratch_path(spark, "warc")
+    warc.write_archives(_table(spark, source_dir, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
