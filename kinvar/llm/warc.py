@@ -150,5 +150,6 @@ def _chained(seen: pd.DataFrame) -> pd.DataFrame:
     revisit = records["record_type"] == "revisit"
     records["payload_digest"] = records["named_digest"].where(revisit, records["own_digest"])
     records["intact"] = (records["payload_digest"] == records["named_digest"]).astype(object)
-    records.loc[unread, ["payload_digest", "intact"]] = [[records["named_digest"][row], None] for row in unread]
+    records.loc[unread, "payload_digest"] = records["named_digest"]
+    records.loc[unread, "intact"] = None
     return records[[field.split()[0] for field in RECORDS.split(", ")]]
