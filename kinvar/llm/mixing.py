@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kinvar.llm.common import stored, text_of, words
 
 # A source is sampled in blocks of about this many documents, so that a hot source is spread over tasks.
-BLOCK_DOCUMENTS = 20_000
+BLOCK_DOCUMENTS = 2_000
 MOST_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 _SETTLED = 1e-9
