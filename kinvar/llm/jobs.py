@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinvar.llm import exact_copies as copies
-from kinvar.llm import main_text, mixing, packing, quality_rules, warc
+from kinvar.llm import lattice, main_text, mixing, packing, quality_rules, secret_scan, warc
 from kinvar.session import scratch_path
 
 
@@ -50,3 +50,24 @@ def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     warc.write_archives(_table(spark, source_dir, "pages"), path)
     return warc.read_archives(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def scan_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The credentials found in every document, counted and listed by kind and place."""
+    found = secret_scan.find_secrets(_table(spark, source_dir, "documents"))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda e: F.concat_ws(":", e["kind"], e["start"], e["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda e: e["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_rule = F.filter("findings", lambda e: e["kind"] != secret_scan.LEARNT)
+    return found.select("doc_id", *map(number, secret_scan.RULES), F.sha2(listed(by_rule), 256).alias("base_sha256"),
+                        listed(F.col("findings")).alias("spans"))
+
+
+def score_language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document under models of six sevenths of them."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    return lattice.score_documents(_table(spark, source_dir, "documents"), held_out)
