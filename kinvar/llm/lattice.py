@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import TaskContext
@@ -40,64 +41,105 @@ def tokens(text: str) -> list[bytes]:
 
 
 class Lattice:
-    """Log probabilities of pieces, and of words over all their segmentations."""
+    """Log probabilities of pieces, and of words over all their segmentations.
+
+    Words are taken many at a time: for each start and length, one look-up finds which of them
+    have a piece there.  Pieces are found by a 64-bit hash of their characters.
+    """
+
+    HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+    WORDS_AT_ONCE = 8192
 
     def __init__(self, pieces: dict[str, float]):
-        self.pieces = pieces
+        hashes = np.array([self._hash(piece) for piece in pieces], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes, self.names = hashes[order], [list(pieces)[i] for i in order]
+        self.scores = np.array(list(pieces.values()))[order]
+        self.place = {name: i for i, name in enumerate(self.names)}
         self.longest = max(map(len, pieces))
-        self.end = pieces["</s>"]
-
-    def _edges(self, text: str) -> list[list[tuple[int, str | None, float]]]:
-        """For each end position, the starts, pieces and log probabilities of the edges there."""
-        edges: list[list[tuple[int, str | None, float]]] = [[]]
-        for end in range(1, len(text) + 1):
-            here = []
-            for start in range(max(0, end - self.longest), end):
-                piece = text[start:end]
-                score = self.pieces.get(piece)
-                if score is not None:
-                    here.append((start, piece, score))
-            if text[end - 1] not in self.pieces:  # such a character is spelt in bytes
-                spelt = sum(self.pieces[f"<0x{byte:02X}>"] for byte in text[end - 1].encode("utf-8", "replace"))
-                here.append((end - 1, None, spelt))
-            edges.append(here)
-        return edges
-
-    @staticmethod
-    def _forward(edges: list) -> list[float]:
-        reached = [0.0]
-        for here in edges[1:]:
-            ways = [reached[start] + score for start, _, score in here]
-            top = max(ways)
-            reached.append(top if len(ways) == 1 else top + math.log(sum(math.exp(way - top) for way in ways)))
-        return reached
-
-    def log_probability(self, word: bytes) -> float:
-        """Natural logarithm of a token's probability."""
-        if word == END:
-            return self.end
-        return self._forward(self._edges(WORD_START + word.decode("utf-8", "replace")))[-1]
-
-    def expect(self, word: bytes, times: int, counts: dict[str, float]) -> None:
-        """Add how often each piece is expected in ``times`` copies of a word."""
-        if word == END:
-            counts["</s>"] += times
-            return
-        text = WORD_START + word.decode("utf-8", "replace")
-        edges = self._edges(text)
-        reached = self._forward(edges)
-        share = [0.0] * len(reached)  # of the word's probability that passes each position
-        share[-1] = float(times)
-        for end in range(len(text), 0, -1):
-            if share[end]:
-                for start, piece, score in edges[end]:
-                    part = share[end] * math.exp(reached[start] + score - reached[end])
-                    share[start] += part
-                    if piece is not None:
-                        counts[piece] += part
-                    else:
-                        for byte in text[start].encode("utf-8", "replace"):
-                            counts[f"<0x{byte:02X}>"] += part
+
+    @classmethod
+    def _hash(cls, text: str) -> int:
+        value = 0
+        for character in text:
+            value = (value * int(cls.HASH_FACTOR) + ord(character)) & ((1 << 64) - 1)
+        return value
+
+    def _groups(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Words of similar length: their places, lengths and characters, padded with zeros."""
+        texts = [WORD_START + word.decode("utf-8", "replace").replace("\0", "\ufffd") for word in words]
+        order = sorted((i for i, word in enumerate(words) if word != END), key=lambda i: len(texts[i]))
+        while order:
+            most = len(texts[order[0]]) * 3 // 2 + 4
+            size = next((n for n, i in enumerate(order[:self.WORDS_AT_ONCE]) if len(texts[i]) > most),
+                        min(len(order), self.WORDS_AT_ONCE))
+            group, order = order[:size], order[size:]
+            width = len(texts[group[-1]])
+            codes = np.frombuffer("".join(texts[i].ljust(width, "\0") for i in group).encode("utf-32-le"), "<u4")
+            yield np.array(group), np.array([len(texts[i]) for i in group]), codes.reshape(size, width).astype(np.uint64)
+
+    def _edges(self, codes: np.ndarray, start: int) -> Iterator[tuple[int, np.ndarray, np.ndarray | None, np.ndarray]]:
+        """The edges from one position: their end, the words that have them, the pieces and the scores.
+
+        A character that is no piece is spelt in bytes; such edges name no piece.
+        """
+        value = np.zeros(len(codes), np.uint64)
+        for end in range(start + 1, min(start + self.longest, codes.shape[1]) + 1):
+            value = value * self.HASH_FACTOR + codes[:, end - 1]
+            near = np.minimum(np.searchsorted(self.hashes, value), len(self.hashes) - 1)
+            match = self.hashes[near] == value
+            rows = np.flatnonzero(match)
+            if len(rows):
+                yield end, rows, near[rows], self.scores[near[rows]]
+            if end == start + 1:
+                odd = np.flatnonzero(~match & (codes[:, start] > 0))
+                if len(odd):
+                    yield end, odd, None, np.array([self.scores[self._spelt(code)].sum() for code in codes[odd, start]])
+
+    def _spelt(self, code: int) -> list[int]:
+        return [self.place[name] for name in _byte_names(chr(int(code)))]
+
+    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
+        """Natural logarithm of each token's probability, by forward recursion."""
+        found = np.full(len(words), self.scores[self.place["</s>"]])
+        for places, lengths, codes in self._groups(words):
+            reached = np.full((codes.shape[1] + 1, len(codes)), -np.inf)
+            reached[0] = 0
+            for start in range(codes.shape[1]):
+                for end, rows, _, scores in self._edges(codes, start):
+                    reached[end, rows] = np.logaddexp(reached[end, rows], reached[start, rows] + scores)
+            found[places] = reached[lengths, np.arange(len(codes))]
+        return found
+
+    def expected(self, words: list[bytes], times: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in so many copies of the words."""
+        counts = np.zeros(len(self.names))
+        counts[self.place["</s>"]] = sum(n for word, n in zip(words, times, strict=True) if word == END)
+        for places, lengths, codes in self._groups(words):
+            reached = np.full((codes.shape[1] + 1, len(codes)), -np.inf)
+            reached[0] = 0
+            edges = []
+            for start in range(codes.shape[1]):
+                for edge in self._edges(codes, start):
+                    end, rows, _, scores = edge
+                    reached[end, rows] = np.logaddexp(reached[end, rows], reached[start, rows] + scores)
+                    edges.append((start, *edge))
+            # The share of each word's copies whose segmentation passes a position, from the end back.
+            share = np.zeros_like(reached)
+            share[lengths, np.arange(len(codes))] = times[places]
+            for start, end, rows, pieces, scores in reversed(edges):
+                part = share[end, rows] * np.exp(reached[start, rows] + scores - reached[end, rows])
+                share[start, rows] += part
+                if pieces is not None:
+                    counts += np.bincount(pieces, part, len(counts))
+                else:
+                    for row, weight in zip(rows, part, strict=True):
+                        np.add.at(counts, self._spelt(codes[row, start]), weight)
+        return counts
+
+
+def _byte_names(character: str) -> list[str]:
+    return [f"<0x{byte:02X}>" for byte in character.encode("utf-8", "replace")]
 
 
 def first_guess(path: str) -> dict[str, float]:
@@ -147,12 +189,11 @@ def learn_pieces(counts: DataFrame, path: str) -> Lattice:
     guess = first_guess(path)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, sums = Lattice(guess), Counter()
+        lattice = Lattice(guess)
+        sums = np.zeros(len(guess))
         for batch in batches:
-            for word, times in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                lattice.expect(word, times, sums)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(sums.keys(), pa.string()), pa.array(sums.values(), pa.float64())], names=["piece", "weight"])
+            sums += lattice.expected(batch.column(0).to_pylist(), batch.column(1).to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(lattice.names), pa.array(sums)], names=["piece", "weight"])
 
     sums = counts.where("seen > 0").select("word", "seen").mapInArrow(expect, "piece string, weight double")
     found = dict(sums.groupBy("piece").agg(F.sum("weight")).collect())
@@ -180,7 +221,7 @@ def score_documents(documents: DataFrame, held_out: Column, vocabulary: str | No
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prices = [lattice.log_probability(word) / math.log(10) for word in batch.column(0).to_pylist()]
+            prices = lattice.log_probabilities(batch.column(0).to_pylist()) / math.log(10)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(prices, pa.float64())],
                                              names=["word", "seen", "times", "price"])
 
