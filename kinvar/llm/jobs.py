@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinvar.llm import exact_copies as copies
-from kinvar.llm import lattice, main_text, mixing, packing, quality_rules, secret_scan, warc
+from kinvar.llm import lattice, main_text, mixing, near_copies, packing, quality_rules, secret_scan, warc
 from kinvar.session import scratch_path
 
 
@@ -71,3 +71,8 @@ def score_language(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of every document under models of six sevenths of them."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
     return lattice.score_documents(_table(spark, source_dir, "documents"), held_out)
+
+
+def find_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of similar texts that each document belongs to, and its number of links."""
+    return near_copies.near_copies(_table(spark, source_dir, "documents"))
