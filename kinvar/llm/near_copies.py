@@ -145,21 +145,15 @@ def _buckets(sets: DataFrame, runs: int) -> DataFrame:
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the sketches in each bucket and connect each document to the first it resembles."""
+    """Compare the sketches in each bucket and connect what resembles each other, by one link a document."""
     least = math.ceil((SIMILARITY - SLACK) * TOKENS)
     for (_, ids, sketches), starts in whole_groups(batches, 1):
         values = np.frombuffer(b"".join(sketches), "<u4").reshape(-1, TOKENS)
         found = set()
         for start, end in zip(starts, starts[1:], strict=False):
-            for i in range(start + 1, end):
-                alike = np.flatnonzero((values[start:i] == values[i]).sum(axis=1) >= least)
-                if len(alike):
-                    # One link for each group that the earlier ones form among themselves is enough,
-                    # and those that resemble the first of them are in its group.
-                    first = alike[0]
-                    found.add((ids[i], ids[start + first]))
-                    apart = (values[start + alike] == values[start + first]).sum(axis=1) < least
-                    found.update((ids[i], ids[start + other]) for other in alike[apart])
+            bucket = values[start:end]
+            near = np.array([(bucket == one).sum(axis=1) >= least for one in bucket])
+            found.update((ids[start + i], ids[start + first]) for i, first in enumerate(_labels(near).tolist()) if i != first)
         columns = zip(*found, strict=True) if found else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["id", "other"])
 
