@@ -6,6 +6,7 @@ read: no shuffle, no state, and rows of any length or number take the same path.
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -90,6 +91,9 @@ def judged(documents: DataFrame, text_column: str = "text", carry: list[str] | N
         "windows", lambda window, at: F.struct(window.alias("window"), at.alias("at"))))).alias("placed"))
     measured = placed.select(
         *scalars, F.coalesce(_covered_words(F.col("placed")), F.lit(0)).cast("long").alias("n_repeat_words"))
+    # A filter on the verdict stops at an observed table.  Pushed further down, it would repeat the
+    # measures inside each other so often that planning would not end.
+    measured = measured.observe(f"quality-{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("judged"))
     failed = ((F.col("n_words") < FEWEST_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & rule_filter(rules))
