@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinvar.llm import exact_copies as copies
-from kinvar.llm import lattice, main_text, mixing, near_copies, packing, quality_rules, secret_scan, warc
+from kinvar.llm import lattice, main_text, mixing, near_copies, packing, passages, quality_rules, secret_scan, warc
 from kinvar.session import scratch_path
 
 
@@ -76,3 +76,11 @@ def score_language(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of similar texts that each document belongs to, and its number of links."""
     return near_copies.near_copies(_table(spark, source_dir, "documents"))
+
+
+def cut_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a fingerprint of the rest."""
+    return passages.remove_repeats(_table(spark, source_dir, "documents")).select(
+        "doc_id", "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
