@@ -21,7 +21,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An integer, optionally written with a zero fraction ("3", "3.0", "3.").
 INTEGER_PATTERN = r"^([+-]?[0-9]+)(\.0*)?$"
 
-_LONG_LIMIT = "9.2E18"
+# Holds every long, with 18 digits after the point.
+_WIDE_DECIMAL = "decimal(38, 18)"
 
 
 def _quoted(name: str) -> str:
@@ -51,11 +52,11 @@ def double_sql(name: str) -> str:
 def long_sql(name: str) -> str:
     """SQL text converting column ``name`` to a long: exact for digits, else whole decimals."""
     q = _quoted(name)
-    as_double = f"TRY_CAST({q} AS DOUBLE)"
+    value = f"TRY_CAST({q} AS DOUBLE)"
     return (
         f"CASE WHEN {q} RLIKE {_sql_pattern(_DIGITS)} THEN TRY_CAST({q} AS BIGINT) "
-        f"WHEN {q} RLIKE {_sql_pattern(_NUMBER_CHARS)} AND {as_double} = floor({as_double}) "
-        f"AND abs({as_double}) < {_LONG_LIMIT} THEN CAST({as_double} AS BIGINT) END"
+        f"WHEN {q} RLIKE {_sql_pattern(_NUMBER_CHARS)} AND {value} = floor({value}) "
+        f"THEN IF({value} = 0, 0, TRY_CAST(TRY_CAST({q} AS {_WIDE_DECIMAL}) AS BIGINT)) END"
     )
 
 
@@ -79,11 +80,9 @@ def to_long(c) -> Column:
     if isinstance(c, str):
         return F.expr(long_sql(c))
     exact = F.regexp_extract(c, INTEGER_PATTERN, 1).try_cast("long")
-    as_double = c.try_cast("double")
-    whole = F.when(
-        (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(float(_LONG_LIMIT))),
-        as_double.cast("long"),
-    )
+    value = c.try_cast("double")
+    whole = F.when(value == 0, F.lit(0).cast("long")).when(
+        value == F.floor(value), c.try_cast(_WIDE_DECIMAL).try_cast("long"))
     return F.when(c.rlike(INTEGER_PATTERN), exact).when(c.rlike(DECIMAL_PATTERN), whole)
 
 

@@ -396,8 +396,8 @@ def comphet_phase_check(t: WideTables, pairs: DataFrame) -> DataFrame:
     For every pair (distinct members) and every affected sample (PED status 2) of the
     pair's pedigree whose father and mother are named in its PED row, the genotypes
     of child, father and mother at both member sites come from the stored genotypes.
-    ``in_trans`` is true when each parent carries exactly one member and not the
-    same one; NULL when a parent's genotype is missing at either site.  One explode,
+    ``in_trans`` is true when the child carries both members and each parent exactly one,
+    not the same one; NULL when any of the six genotypes is missing or not called.  One explode,
     one genotype join and one aggregation per (pair, child).
     """
     sites = t.vars.select(F.col("var_dbID").alias("_m"), F.col("var_uniqueID").alias("_site"))
@@ -422,14 +422,17 @@ def comphet_phase_check(t: WideTables, pairs: DataFrame) -> DataFrame:
     genos = t.genos.select("pid", "sampleID", "var_uniqueID", "GT")
     gts = slots.join(genos, ["pid", "sampleID", "var_uniqueID"], "left")
     per_child = gts.groupBy("var_dbID", "pid", "gene", "child").agg(*[
-        F.max(F.when(F.col("slot") == s, F.col("GT"))).alias(f"gt_{s}")
+        F.max(F.when((F.col("slot") == s) & (F.col("GT") >= 0), F.col("GT"))).alias(f"gt_{s}")
         for s in ("c1", "c2", "f1", "f2", "m1", "m2")
     ])
     carries = {s: F.col(f"gt_{s}") >= 1 for s in ("f1", "f2", "m1", "m2")}
-    in_trans = (
+    read = F.lit(True)
+    for slot in ("c1", "c2", "f1", "f2", "m1", "m2"):
+        read = read & F.col(f"gt_{slot}").isNotNull()
+    in_trans = F.when(read, (F.col("gt_c1") >= 1) & (F.col("gt_c2") >= 1) & (
         (carries["f1"] & ~carries["f2"] & carries["m2"] & ~carries["m1"])
         | (carries["f2"] & ~carries["f1"] & carries["m1"] & ~carries["m2"])
-    )
+    ))
     return per_child.select(
         "var_dbID", "pid", "gene", F.col("child").alias("sample_id"),
         F.col("gt_c1").alias("child_gt1"), F.col("gt_c2").alias("child_gt2"),

@@ -1,11 +1,11 @@
 , phase AS (
   SELECT c.var_dbID, c.pid, c.gene, s.sample_id,
-    (SELECT max(g.GT) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.sample_id AND g.var_uniqueID = a.var_uniqueID) AS child_gt1,
-    (SELECT max(g.GT) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.sample_id AND g.var_uniqueID = b.var_uniqueID) AS child_gt2,
-    (SELECT max(g.GT) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.father_id AND g.var_uniqueID = a.var_uniqueID) AS father_gt1,
-    (SELECT max(g.GT) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.father_id AND g.var_uniqueID = b.var_uniqueID) AS father_gt2,
-    (SELECT max(g.GT) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.mother_id AND g.var_uniqueID = a.var_uniqueID) AS mother_gt1,
-    (SELECT max(g.GT) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.mother_id AND g.var_uniqueID = b.var_uniqueID) AS mother_gt2
+    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.sample_id AND g.var_uniqueID = a.var_uniqueID) AS child_gt1,
+    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.sample_id AND g.var_uniqueID = b.var_uniqueID) AS child_gt2,
+    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.father_id AND g.var_uniqueID = a.var_uniqueID) AS father_gt1,
+    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.father_id AND g.var_uniqueID = b.var_uniqueID) AS father_gt2,
+    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.mother_id AND g.var_uniqueID = a.var_uniqueID) AS mother_gt1,
+    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.mother_id AND g.var_uniqueID = b.var_uniqueID) AS mother_gt2
   FROM comphet_rare c
   JOIN vars_wide a ON a.var_dbID = c.v1
   JOIN vars_wide b ON b.var_dbID = c.v2
@@ -13,6 +13,9 @@
   WHERE c.v1 <> c.v2
 )
 SELECT var_dbID, pid, gene, sample_id, child_gt1, child_gt2, father_gt1, father_gt2, mother_gt1, mother_gt2,
-  (father_gt1 >= 1 AND NOT father_gt2 >= 1 AND mother_gt2 >= 1 AND NOT mother_gt1 >= 1)
-  OR (father_gt2 >= 1 AND NOT father_gt1 >= 1 AND mother_gt1 >= 1 AND NOT mother_gt2 >= 1) AS in_trans
+  CASE WHEN child_gt1 + child_gt2 + father_gt1 + father_gt2 + mother_gt1 + mother_gt2 IS NOT NULL THEN
+    child_gt1 >= 1 AND child_gt2 >= 1 AND (
+      (father_gt1 >= 1 AND father_gt2 = 0 AND mother_gt2 >= 1 AND mother_gt1 = 0)
+      OR (father_gt2 >= 1 AND father_gt1 = 0 AND mother_gt1 >= 1 AND mother_gt2 = 0))
+  END AS in_trans
 FROM phase

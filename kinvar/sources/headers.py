@@ -33,12 +33,12 @@ def header_slots_by_position(headers: DataFrame) -> DataFrame:
 
     def slot(gt: Column, i: Column) -> Column:
         gq = F.get(F.col("_gqs"), i)
-        sample = F.substring(gt["name"], 4, 1 << 20)
+        sample = F.substr(gt["name"], F.lit(4))
         return F.struct(
             sample.alias("sample"),
             gt["pos"].cast("long").alias("gt_pos"),
             gq["pos"].cast("long").alias("gq_pos"),
-            F.coalesce(F.substring(gq["name"], 4, 1 << 20) == sample, F.lit(False)).alias("name_match"),
+            F.coalesce(F.substr(gq["name"], F.lit(4)) == sample, F.lit(False)).alias("name_match"),
         )
 
     return with_arrays.select(
@@ -67,7 +67,7 @@ def header_slots_by_name(headers: DataFrame) -> DataFrame:
     cols = F.col("genotype_columns")
 
     def slot(gt: Column, i: Column) -> Column:
-        sample = F.substring(gt["name"], 4, 1 << 20)
+        sample = F.substr(gt["name"], F.lit(4))
         gq_pos = F.array_position(cols, F.concat(F.lit("GQ_"), sample)) - 1
         return F.struct(
             sample.alias("sample"),

@@ -68,8 +68,8 @@ def write_tables(tables: dict[str, DataFrame], store: str, cluster_by: Callable[
 def read_table(spark: SparkSession, store: str, name: str, required: bool = True) -> DataFrame | None:
     try:
         return spark.read.parquet(table_path(store, name))
-    except AnalysisException:
-        if required:
+    except AnalysisException as error:
+        if required or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
@@ -85,11 +85,17 @@ def write_tsv(df: DataFrame, path: str, order: Sequence[Column] = ()) -> str:
     are filtered candidate lists, a small fraction of the records, and a single file
     needs a single writer anyway, so no range-partitioning pass is spent on them.
     """
+    def exported(name: str) -> Column:
+        breaks = F.raise_error(F.lit(f"{name} holds a tab or line break, which an unquoted file cannot keep"))
+        return F.when(F.col(f"`{name}`").rlike("[\\t\\r\\n]"), breaks).otherwise(F.col(f"`{name}`")).alias(name)
+
     one = df.coalesce(1)
     if order:
         one = one.sortWithinPartitions(*order)
     (
-        one.write.mode("overwrite")
+        one.select(*[exported(name) if kind == "string" else F.col(f"`{name}`") for name, kind in one.dtypes])
+        .write.mode("overwrite")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("sep", "\t").option("header", True).option("quote", "")
         .option("nullValue", "").option("emptyValue", "")
         .csv(path)

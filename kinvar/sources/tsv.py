@@ -37,8 +37,16 @@ MANIFEST_COLUMNS = ("pedigree", "n_all_samples", "n_affected_samples") + schema.
 
 
 def local_path(uri: Column) -> Column:
-    """A scan's file URI as the plain path a manifest lists (``file:/a/b`` -> ``/a/b``)."""
-    return F.regexp_replace(uri, r"^file:(//)?", "")
+    """A scan's file URI as the plain path a manifest lists.
+
+    Scheme and host are dropped and percent codes decoded: ``hdfs://host:1/a%20b`` is ``/a b``.
+    """
+    return F.url_decode(F.replace(without_host(uri), F.lit("+"), F.lit("%2B")))
+
+
+def without_host(path: Column) -> Column:
+    """A path without its scheme and host."""
+    return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
 
 
 def numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -146,7 +154,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
     typed = lines.select(
         "line_no",
-        *[by_name(c).alias(c) for c in MANIFEST_COLUMNS],
+        *[(without_host(by_name(c)) if c in schema.MANIFEST_FILE_COLUMNS else by_name(c)).alias(c)
+          for c in MANIFEST_COLUMNS],
         F.to_timestamp(by_name("received_at")).alias("received_at"),
     )
     return dense_ordinal(typed, "line_no", "manifest_line").select(

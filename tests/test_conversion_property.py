@@ -20,7 +20,7 @@ def _expected_double(text):
 
 def _expected_long(text):
     value = _expected_double(text)
-    if value is None or abs(value) >= 9.2e18 or value != int(value):
+    if value is None or not -2**63 <= value < 2**63 or value != int(value):
         return None
     if re.fullmatch(r"[+-]?[0-9]+(\.0*)?", text):
         return int(text.split(".")[0])

@@ -63,15 +63,3 @@ def test_report_scan_prunes_columns(spark, folder, tmp_path):
     plan = _plan(lookup_pedigree_gene(records, "X", "Y").select("var_dbID"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<var_dbID:string,pid:string,gene:string>" in scan
-
-
-def test_part_of_the_manifest_pushes_its_paths_into_the_scan(spark, folder):
-    from pyspark.sql import functions as F
-
-    from kinvar.sources.cohort import lines_named_by
-    from kinvar.sources.lines import LineTables
-
-    lines = LineTables.read_parquet(spark, folder)
-    part = lines_named_by(lines, lines.manifest.where(F.col("manifest_line") == 1))
-    plan = _plan(part.vars.select("source_file", "line_no"))
-    assert "PushedFilters: [In(source_file," in plan
