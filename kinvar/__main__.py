@@ -5,6 +5,7 @@
     python -m kinvar reports --store STORE --reports OUT/reports --exports OUT/exports
     python -m kinvar refresh --store STORE --reports OUT/reports --exports OUT/exports
     python -m kinvar query NAME --source TABLES [--show N]
+    python -m kinvar sql 'SELECT ... FROM vars JOIN family USING (pid)' --store STORE [--show N]
 
 ``TABLES`` is a folder of landed line tables (``<table>.parquet``).  With
 ``--manifest`` the cohort is read from its TSV files instead; ``--files`` gives one
@@ -20,6 +21,7 @@ from kinvar import jobs
 from kinvar.plans import layouts, reports
 from kinvar.session import build_session
 from kinvar.sources.lines import LineTables
+from kinvar.sources.store import register_views
 from kinvar.sources.tsv import read_cohort_files
 
 
@@ -53,6 +55,11 @@ def main(argv: list[str] | None = None) -> int:
     query.add_argument("--source", required=True)
     query.add_argument("--show", type=int, default=20)
 
+    sql = sub.add_parser("sql", help="run a statement over the tables of a store and show its rows")
+    sql.add_argument("statement")
+    sql.add_argument("--store", required=True)
+    sql.add_argument("--show", type=int, default=20)
+
     args = parser.parse_args(argv)
     spark = build_session()
     if args.command == "load":
@@ -64,6 +71,9 @@ def main(argv: list[str] | None = None) -> int:
         reports.analysis_reports(spark, args.store, args.reports, args.exports).show(truncate=False)
     elif args.command == "refresh":
         reports.refresh_reports(spark, args.store, args.reports, args.exports).show(truncate=False)
+    elif args.command == "sql":
+        register_views(spark, args.store, layouts.TABLES)
+        spark.sql(args.statement).show(args.show, truncate=False)
     else:
         job = getattr(jobs, args.name, None)
         if job is None or args.name.startswith("_"):

@@ -384,11 +384,15 @@ def segregation_recount(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def candidate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per pedigree in each of the eleven reports."""
-    from kinvar.plans.reports import candidate_summary as summarise, compute_reports
+    from kinvar.plans.reports import candidate_summary as summarise, compute_reports, stored_candidates
+    from kinvar.session import scratch_path
+    from kinvar.sources.store import stored_table
 
-    t = _wide(spark, source_dir)
-    rare = A.rare_vars(t.vars)
-    return summarise(compute_reports(t, rare, A.comphet_rare(t.comphet, rare)))
+    t, work = _wide(spark, source_dir), scratch_path(spark, "candidates")
+    # Eleven reports share these tables; each is built from the lines once.
+    shared = t.scoped(family=stored_table(t.family, work, "family"),
+                      genes_hpo=stored_table(t.genes_hpo, work, "genes_hpo", ("pid", "gene")))
+    return summarise(compute_reports(shared, *stored_candidates(t, work)))
 
 
 def comphet_phase_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from kinvar.plans import checks, tables
 from kinvar.sources.cohort import Cohort
 from kinvar.sources.lines import LineTables
 from kinvar.sources.manifest import scan_manifest
-from kinvar.sources.store import row_counts, run_concurrently, write_table, write_tables
+from kinvar.sources.store import row_counts, write_tables
 
 WIDE = "wide"
 SPLIT = "split"
@@ -87,6 +87,10 @@ LAYOUTS: dict[str, Callable[[Cohort, bool], dict[str, DataFrame]]] = {
     NORMALIZED: normalized_tables,
 }
 
+# Every table that one of the layouts has.
+TABLES = ("family", "samples", "genes", "genes_hpo", "vars", "vars_scores", "consequence", "segregation",
+          "comphet", "genos")
+
 # Clustering per layout where it differs from the shared defaults.
 _CLUSTER_OVERRIDES = {
     (SPLIT, "vars"): ("pid", "gene"),
@@ -111,11 +115,6 @@ def side_outputs(lines: LineTables, layout: str) -> dict[str, DataFrame]:
     return out
 
 
-def write_side_outputs(lines: LineTables, store: str, layout: str) -> None:
-    run_concurrently({name: (lambda n=name, d=df: write_table(d, store, n))
-                      for name, df in side_outputs(lines, layout).items()})
-
-
 def load(spark: SparkSession, lines: LineTables, store: str, layout: str = WIDE,
          with_genos: bool = True, workers: int = 4) -> DataFrame:
     """Build and write one layout under ``store``; returns ``table_name, row_count``.

@@ -7,9 +7,10 @@ as one ordered TSV file.
 
 ``refresh_reports`` handles a store that gained pedigrees or rows: every report
 row belongs to one pedigree and depends only on that pedigree's records, pairs,
-phenotype rows and family row.  Per-pedigree row counts recorded with each report
-version show which pedigrees changed; only their rows are recomputed, the other
-rows are carried over, and the result is written as the next version.
+phenotype rows and family row.  Row counts and content sums per pedigree, recorded
+with each report version, show which pedigrees changed; only their rows are
+recomputed, the other rows are carried over, and the result is written as the next
+version.  If nothing changed, nothing is written.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinvar.plans import analyses as A
-from kinvar.sources.store import read_table, run_concurrently, write_table, write_tsv
+from kinvar.session import scratch_path
+from kinvar.sources.store import read_table, run_concurrently, stored_table, write_tsv
 
 RARE_VARS = "rare_vars"
 COMPHET_RARE = "comphet_rare"
@@ -67,21 +69,37 @@ def candidate_summary(reports: dict[str, DataFrame]) -> DataFrame:
     """Per pedigree and report: the number of report rows, for triage of families with candidates."""
     stacked = None
     for name, df in reports.items():
-        one = df.select("pid", F.lit(name).alias("report"))
+        # Counted before the union, where the optimizer sees that the report's order is not needed.
+        one = df.groupBy("pid").agg(F.count(F.lit(1)).alias("n_rows")).select("pid", F.lit(name).alias("report"), "n_rows")
         stacked = one if stacked is None else stacked.unionByName(one)
-    return stacked.groupBy("pid", "report").agg(F.count(F.lit(1)).alias("n_rows"))
+    return stacked
+
+
+def stored_candidates(t: A.WideTables, folder: str) -> tuple[DataFrame, DataFrame, A.PairSelection]:
+    """The rare records, the rare pairs and their flagged members, each written once for all reports."""
+    rare = stored_table(A.rare_vars(t.vars), folder, RARE_VARS, ("pid", "gene"))
+    pairs_rare = stored_table(A.comphet_rare(t.comphet, rare), folder, COMPHET_RARE, ("pid", "gene"))
+    members = stored_table(A.PairSelection(pairs_rare, rare).members, folder, PAIR_MEMBERS, ("pid", "gene"))
+    return rare, pairs_rare, A.PairSelection.from_members(members)
 
 
 def pedigree_basis(t: A.WideTables) -> DataFrame:
-    """Per pedigree: row counts of the tables its report rows depend on."""
-    def counts(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("pid").agg(F.count(F.lit(1)).alias(name))
+    """Per pedigree: row counts and content sums of the tables its report rows depend on.
+
+    A content sum adds up a hash of each row, so the order of rows does not matter.
+    """
+    def described(df: DataFrame, name: str) -> DataFrame:
+        fields = [F.col(f"`{c}`") for c in df.columns]
+        # The hash passes over NULLs; the flags tell which fields they are in.
+        row_hash = F.xxhash64(*fields, F.array(*[field.isNull() for field in fields]))
+        return df.groupBy("pid").agg(F.count(F.lit(1)).alias(f"n_{name}"),
+                                     F.sum(row_hash.cast("decimal(20,0)")).alias(f"sum_{name}"))
 
     return (
-        counts(t.family, "n_family")
-        .join(counts(t.vars, "n_vars"), "pid", "full")
-        .join(counts(t.comphet, "n_comphet"), "pid", "full")
-        .join(counts(t.genes_hpo, "n_genes_hpo"), "pid", "full")
+        described(t.family, "family")
+        .join(described(t.vars, "vars"), "pid", "full")
+        .join(described(t.comphet, "comphet"), "pid", "full")
+        .join(described(t.genes_hpo, "genes_hpo"), "pid", "full")
         .na.fill(0)
     )
 
@@ -115,33 +133,30 @@ def _write_version(spark: SparkSession, reports: dict[str, DataFrame], basis: Da
         _export(spark.read.parquet(path), name, export_dir)
 
     run_concurrently({name: (lambda n=name, d=df: write_one(n, d)) for name, df in reports.items()}, workers)
+    basis.write.mode("overwrite").parquet(_version_path(reports_dir, BASIS, version))
+    return _version_counts(spark, reports_dir, version)
+
+
+def _version_counts(spark: SparkSession, reports_dir: str, version: int) -> DataFrame:
     counts = None
-    for name in reports:
+    for name in REPORTS:
         stored = spark.read.parquet(_version_path(reports_dir, name, version))
         one = stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
         counts = one if counts is None else counts.unionByName(one)
-    basis.write.mode("overwrite").parquet(_version_path(reports_dir, BASIS, version))
     return counts
 
 
 def analysis_reports(spark: SparkSession, store: str, reports_dir: str, export_dir: str) -> DataFrame:
     """Run the whole analysis over a wide store; returns ``report, row_count``."""
     t = A.WideTables.from_store(spark, store)
-    write_table(A.rare_vars(t.vars), reports_dir, RARE_VARS, ("pid", "gene"))
-    rare = read_table(spark, reports_dir, RARE_VARS)
-    write_table(A.comphet_rare(t.comphet, rare), reports_dir, COMPHET_RARE, ("pid", "gene"))
-    pairs_rare = read_table(spark, reports_dir, COMPHET_RARE)
-    # The flagged pair members feed four reports; store them once.
-    write_table(A.PairSelection(pairs_rare, rare).members, reports_dir, PAIR_MEMBERS, ("pid", "gene"))
-    sel = A.PairSelection.from_members(read_table(spark, reports_dir, PAIR_MEMBERS))
-    reports = compute_reports(t, rare, pairs_rare, sel)
+    reports = compute_reports(t, *stored_candidates(t, reports_dir))
     version = (latest_version(spark, reports_dir) or 0) + 1
     return _write_version(spark, reports, pedigree_basis(t), reports_dir, export_dir, version)
 
 
 def changed_pedigrees(old_basis: DataFrame, new_basis: DataFrame) -> DataFrame:
-    """Pedigrees whose dependent row counts differ between two bases (new ones included)."""
-    cols = ("n_family", "n_vars", "n_comphet", "n_genes_hpo")
+    """Pedigrees whose rows differ between two bases (new and removed ones included)."""
+    cols = [c for c in new_basis.columns if c != "pid"]
     old = old_basis.select("pid", *[F.col(c).alias(f"old_{c}") for c in cols])
     joined = new_basis.join(old, "pid", "full")
     differs = None
@@ -152,24 +167,28 @@ def changed_pedigrees(old_basis: DataFrame, new_basis: DataFrame) -> DataFrame:
 
 
 def refresh_reports(spark: SparkSession, store: str, reports_dir: str, export_dir: str) -> DataFrame:
-    """Recompute reports only for pedigrees whose rows changed since the latest version."""
+    """Recompute reports only for pedigrees whose rows changed since the latest version.
+
+    The stored rare subsets are brought up to date too.  Without a change nothing is written
+    and the latest version's counts are returned.
+    """
     version = latest_version(spark, reports_dir)
     if version is None:
         return analysis_reports(spark, store, reports_dir, export_dir)
     t = A.WideTables.from_store(spark, store)
-    new_basis = pedigree_basis(t)
+    work = scratch_path(spark, "refresh-basis")
+    new_basis = stored_table(pedigree_basis(t), work, BASIS)
     old_basis = read_report(spark, reports_dir, BASIS, version)
-    changed = changed_pedigrees(old_basis, new_basis)
+    changed = stored_table(changed_pedigrees(old_basis, new_basis), work, "changed")
+    if changed.isEmpty():
+        return _version_counts(spark, reports_dir, version)
 
     def only_changed(df: DataFrame) -> DataFrame:
         return df.join(changed, "pid", "left_semi")
 
-    scoped = t.scoped(
-        vars=only_changed(t.vars), family=only_changed(t.family),
-        genes_hpo=only_changed(t.genes_hpo), comphet=only_changed(t.comphet),
-    )
-    rare = A.rare_vars(scoped.vars)
-    recomputed = compute_reports(scoped, rare, A.comphet_rare(scoped.comphet, rare))
+    rare, pairs_rare, sel = stored_candidates(t, reports_dir)
+    recomputed = compute_reports(t, only_changed(rare), only_changed(pairs_rare),
+                                 A.PairSelection.from_members(only_changed(sel.members)))
     merged = {}
     for name, fresh in recomputed.items():
         kept = read_report(spark, reports_dir, name, version).join(changed, "pid", "left_anti")

@@ -9,6 +9,7 @@ pedigree, which would make far too many small files.
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable, Sequence
 
@@ -74,8 +75,33 @@ def read_table(spark: SparkSession, store: str, name: str, required: bool = True
         return None
 
 
-def table_exists(spark: SparkSession, store: str, name: str) -> bool:
-    return read_table(spark, store, name, required=False) is not None
+def stored_table(df: DataFrame, store: str, name: str, cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Write one table and read it back, so that its many uses do not compute it again."""
+    write_table(df, store, name, cluster_by)
+    return read_table(df.sparkSession, store, name)
+
+
+def register_views(spark: SparkSession, store: str, names: Sequence[str]) -> list[str]:
+    """Make temporary views of those tables that the store has; returns their names."""
+    found = {name: read_table(spark, store, name, required=False) for name in names}
+    for name, table in found.items():
+        if table is not None:
+            table.createOrReplaceTempView(name)
+    return [name for name, table in found.items() if table is not None]
+
+
+def _move_only_file(spark: SparkSession, folder: str, path: str) -> None:
+    """Give the single data file of a folder written just before its final name; the folder goes."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    source = hadoop.Path(folder)
+    files = source.getFileSystem(conf)
+    target = files.makeQualified(hadoop.Path(path))
+    (part,) = files.globStatus(hadoop.Path(source, "part-*"))
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(part.getPath(), target, replace)
+    files.delete(source, True)
 
 
 def write_tsv(df: DataFrame, path: str, order: Sequence[Column] = ()) -> str:
@@ -89,17 +115,19 @@ def write_tsv(df: DataFrame, path: str, order: Sequence[Column] = ()) -> str:
         breaks = F.raise_error(F.lit(f"{name} holds a tab or line break, which an unquoted file cannot keep"))
         return F.when(F.col(f"`{name}`").rlike("[\\t\\r\\n]"), breaks).otherwise(F.col(f"`{name}`")).alias(name)
 
+    folder = f"{path}-{uuid.uuid4().hex[:12]}"
     one = df.coalesce(1)
     if order:
         one = one.sortWithinPartitions(*order)
     (
         one.select(*[exported(name) if kind == "string" else F.col(f"`{name}`") for name, kind in one.dtypes])
-        .write.mode("overwrite")
+        .write
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("sep", "\t").option("header", True).option("quote", "")
         .option("nullValue", "").option("emptyValue", "")
-        .csv(path)
+        .csv(folder)
     )
+    _move_only_file(df.sparkSession, folder, path)
     return path
 
 

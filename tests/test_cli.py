@@ -15,7 +15,8 @@ def test_load_then_reports(spark, data_root, tmp_path):
     assert read_table(spark, store, "genos", required=False) is None
     assert main(["reports", "--store", store, "--reports", str(tmp_path / "r"),
                  "--exports", str(tmp_path / "e")]) == 0
-    assert len(os.listdir(tmp_path / "e")) == 11
+    assert len([name for name in os.listdir(tmp_path / "e") if name.endswith(".tsv")]) == 11
+    assert main(["sql", "SELECT count(*) AS n_families FROM family", "--store", store]) == 0
 
 
 def test_query_runs_a_job(spark, data_root, capsys):

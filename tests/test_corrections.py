@@ -61,8 +61,10 @@ def test_paths_are_decoded_and_lose_their_host(spark):
 def test_exports_keep_field_text(spark, tmp_dir):
     fields = ["  outer spaces ", 'a "quoted" word', "back\\slash"]
     path = write_tsv(spark.createDataFrame([tuple(fields)], "a string, b string, c string"), f"{tmp_dir}/out")
-    text = next(Path(path).glob("part-*")).read_text()
+    text = Path(path).read_text()
     assert text.splitlines()[1].split("\t") == fields
+    write_tsv(spark.createDataFrame([("again", )], "a string"), path)
+    assert Path(path).read_text() == "a\nagain\n"
 
 
 def test_exports_refuse_tabs(spark, tmp_dir):

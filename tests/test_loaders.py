@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import os
 
 import pytest
@@ -13,7 +12,7 @@ from kinvar.plans import analyses as A
 from kinvar.plans import layouts, reports
 from kinvar.plans.append import append_new_families
 from kinvar.sources.lines import LineTables
-from kinvar.sources.store import read_table
+from kinvar.sources.store import read_table, write_table
 
 from helpers import rows_of
 
@@ -77,10 +76,7 @@ def test_split_and_normalized_layouts(spark, small, tmp_path):
 def test_reports_are_exported_in_rank_order(spark, small, tmp_path):
     counts = {r["report"]: r["row_count"] for r in jobs.analysis_reports(spark, small, str(tmp_path)).collect()}
     assert len(counts) == 11
-    folder = tmp_path / "exports" / "splice_recessive_vars.tsv"
-    parts = glob.glob(str(folder / "part-*"))
-    assert len(parts) == 1
-    with open(parts[0]) as fh:
+    with open(tmp_path / "exports" / "splice_recessive_vars.tsv") as fh:
         header = fh.readline().rstrip("\n").split("\t")
         body = [line.rstrip("\n").split("\t") for line in fh]
     assert header == list(A.SPLICE_RECESSIVE_COLUMNS)
@@ -105,7 +101,7 @@ def test_append_twice_changes_nothing(spark, small, tmp_path):
     assert set(before) <= set(after)
 
 
-def test_refresh_without_changes_keeps_reports(spark, small, tmp_path):
+def test_refresh_writes_only_after_a_change(spark, small, tmp_path):
     store = str(tmp_path / "store")
     jobs.load_wide(spark, small, store).collect()
     first = {r["report"]: r["row_count"] for r in
@@ -113,7 +109,17 @@ def test_refresh_without_changes_keeps_reports(spark, small, tmp_path):
     again = {r["report"]: r["row_count"] for r in
              reports.refresh_reports(spark, store, str(tmp_path / "r"), str(tmp_path / "e")).collect()}
     assert first == again
-    assert os.path.isdir(tmp_path / "r" / "splice_recessive_vars" / "version=2")
+    assert not os.path.exists(tmp_path / "r" / "splice_recessive_vars" / "version=2")
+
+    # No record is rare any more, while all row counts stay the same.
+    common = read_table(spark, store, "vars").withColumn("max_pop_af", F.lit(0.5))
+    changed = str(tmp_path / "changed")
+    write_table(common, changed, "vars")
+    for name in ("family", "genes_hpo", "comphet"):
+        write_table(read_table(spark, store, name), changed, name)
+    after = reports.refresh_reports(spark, changed, str(tmp_path / "r"), str(tmp_path / "e")).collect()
+    assert sum(first.values()) > 0 and {r["row_count"] for r in after} == {0}
+    assert read_table(spark, str(tmp_path / "r"), reports.RARE_VARS).isEmpty()
 
 
 def test_candidate_summary_adds_up_to_each_report(spark, small):
