@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +31,7 @@ from kinvar.llm.common import stored, text_of
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
+NOT_TEXT = re.compile("</?s>|<unk>|<0x[0-9A-F]{2}>")  # pieces that stand for something else than their characters
 END = b""  # stands for the end of a text, which is a token too
 FREQUENT_SHARE = 2.0 ** -20
 DISTINCT_IN_MEMORY = 500_000
@@ -44,29 +47,32 @@ class Lattice:
     """Log probabilities of pieces, and of words over all their segmentations.
 
     Words are taken many at a time: for each start and length, one look-up finds which of them
-    have a piece there.  Pieces are found by a 64-bit hash of their characters.
+    have a piece there.  Pieces and their beginnings are found by a 64-bit hash of their characters,
+    and a word is looked up only as long as some piece begins with what was read.
     """
 
     HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
     WORDS_AT_ONCE = 8192
 
     def __init__(self, pieces: dict[str, float]):
-        hashes = np.array([self._hash(piece) for piece in pieces], np.uint64)
-        order = np.argsort(hashes)
-        self.hashes, self.names = hashes[order], [list(pieces)[i] for i in order]
-        self.scores = np.array(list(pieces.values()))[order]
+        self.names = list(pieces)
+        self.scores = np.array(list(pieces.values()))
         self.place = {name: i for i, name in enumerate(self.names)}
         self.longest = max(map(len, pieces))
-
-    @classmethod
-    def _hash(cls, text: str) -> int:
-        value = 0
-        for character in text:
-            value = (value * int(cls.HASH_FACTOR) + ord(character)) & ((1 << 64) - 1)
-        return value
+        beginnings: dict[int, int] = {}  # hash -> piece, or -1 where pieces only begin so
+        for name, i in self.place.items():
+            if NOT_TEXT.fullmatch(name):
+                continue
+            value = 0
+            for character in name:
+                value = (value * int(self.HASH_FACTOR) + ord(character)) & ((1 << 64) - 1)
+                beginnings.setdefault(value, -1)
+            beginnings[value] = i
+        self.hashes = np.array(sorted(beginnings), np.uint64)
+        self.pieces = np.array([beginnings[value] for value in self.hashes.tolist()])
 
     def _groups(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Words of similar length: their places, lengths and characters, padded with zeros."""
+        """Words of similar length: their places, lengths and characters, a row for each position, padded with zeros."""
         texts = [WORD_START + word.decode("utf-8", "replace").replace("\0", "\ufffd") for word in words]
         order = sorted((i for i, word in enumerate(words) if word != END), key=lambda i: len(texts[i]))
         while order:
@@ -76,25 +82,29 @@ class Lattice:
             group, order = order[:size], order[size:]
             width = len(texts[group[-1]])
             codes = np.frombuffer("".join(texts[i].ljust(width, "\0") for i in group).encode("utf-32-le"), "<u4")
-            yield np.array(group), np.array([len(texts[i]) for i in group]), codes.reshape(size, width).astype(np.uint64)
+            yield np.array(group), np.array([len(texts[i]) for i in group]), codes.reshape(size, width).T.astype(np.uint64, order="C")
 
     def _edges(self, codes: np.ndarray, start: int) -> Iterator[tuple[int, np.ndarray, np.ndarray | None, np.ndarray]]:
         """The edges from one position: their end, the words that have them, the pieces and the scores.
 
         A character that is no piece is spelt in bytes; such edges name no piece.
         """
-        value = np.zeros(len(codes), np.uint64)
-        for end in range(start + 1, min(start + self.longest, codes.shape[1]) + 1):
-            value = value * self.HASH_FACTOR + codes[:, end - 1]
+        rows = np.flatnonzero(codes[start])
+        value = np.zeros(len(rows), np.uint64)
+        for end in range(start + 1, min(start + self.longest, len(codes)) + 1):
+            value = value * self.HASH_FACTOR + codes[end - 1, rows]
             near = np.minimum(np.searchsorted(self.hashes, value), len(self.hashes) - 1)
-            match = self.hashes[near] == value
-            rows = np.flatnonzero(match)
-            if len(rows):
-                yield end, rows, near[rows], self.scores[near[rows]]
-            if end == start + 1:
-                odd = np.flatnonzero(~match & (codes[:, start] > 0))
-                if len(odd):
-                    yield end, odd, None, np.array([self.scores[self._spelt(code)].sum() for code in codes[odd, start]])
+            begins = self.hashes[near] == value
+            pieces = np.where(begins, self.pieces[near], -1)
+            whole = pieces >= 0
+            if whole.any():
+                yield end, rows[whole], pieces[whole], self.scores[pieces[whole]]
+            if end == start + 1 and not whole.all():
+                odd = rows[~whole]
+                yield end, odd, None, np.array([self.scores[self._spelt(code)].sum() for code in codes[start, odd]])
+            rows, value = rows[begins], value[begins]
+            if not len(rows):
+                break
 
     def _spelt(self, code: int) -> list[int]:
         return [self.place[name] for name in _byte_names(chr(int(code)))]
@@ -103,12 +113,12 @@ class Lattice:
         """Natural logarithm of each token's probability, by forward recursion."""
         found = np.full(len(words), self.scores[self.place["</s>"]])
         for places, lengths, codes in self._groups(words):
-            reached = np.full((codes.shape[1] + 1, len(codes)), -np.inf)
+            reached = np.full((len(codes) + 1, codes.shape[1]), -np.inf)
             reached[0] = 0
-            for start in range(codes.shape[1]):
+            for start in range(len(codes)):
                 for end, rows, _, scores in self._edges(codes, start):
                     reached[end, rows] = np.logaddexp(reached[end, rows], reached[start, rows] + scores)
-            found[places] = reached[lengths, np.arange(len(codes))]
+            found[places] = reached[lengths, np.arange(codes.shape[1])]
         return found
 
     def expected(self, words: list[bytes], times: np.ndarray) -> np.ndarray:
@@ -116,17 +126,17 @@ class Lattice:
         counts = np.zeros(len(self.names))
         counts[self.place["</s>"]] = sum(n for word, n in zip(words, times, strict=True) if word == END)
         for places, lengths, codes in self._groups(words):
-            reached = np.full((codes.shape[1] + 1, len(codes)), -np.inf)
+            reached = np.full((len(codes) + 1, codes.shape[1]), -np.inf)
             reached[0] = 0
             edges = []
-            for start in range(codes.shape[1]):
+            for start in range(len(codes)):
                 for edge in self._edges(codes, start):
                     end, rows, _, scores = edge
                     reached[end, rows] = np.logaddexp(reached[end, rows], reached[start, rows] + scores)
                     edges.append((start, *edge))
             # The share of each word's copies whose segmentation passes a position, from the end back.
             share = np.zeros_like(reached)
-            share[lengths, np.arange(len(codes))] = times[places]
+            share[lengths, np.arange(codes.shape[1])] = times[places]
             for start, end, rows, pieces, scores in reversed(edges):
                 part = share[end, rows] * np.exp(reached[start, rows] + scores - reached[end, rows])
                 share[start, rows] += part
@@ -134,7 +144,7 @@ class Lattice:
                     counts += np.bincount(pieces, part, len(counts))
                 else:
                     for row, weight in zip(rows, part, strict=True):
-                        np.add.at(counts, self._spelt(codes[row, start]), weight)
+                        np.add.at(counts, self._spelt(codes[start, row]), weight)
         return counts
 
 
@@ -187,9 +197,9 @@ def learn_pieces(counts: DataFrame, path: str) -> Lattice:
     Only the sums per piece, as many as the vocabulary has, come to the driver.
     """
     guess = first_guess(path)
+    lattice = Lattice(guess)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(guess)
         sums = np.zeros(len(guess))
         for batch in batches:
             sums += lattice.expected(batch.column(0).to_pylist(), batch.column(1).to_numpy())
@@ -228,24 +238,22 @@ def score_documents(documents: DataFrame, held_out: Column, vocabulary: str | No
     priced = stored(counts.mapInArrow(price, "word binary, seen long, times long, price double"), "word-prices")
     frequent = priced.where(F.col("times") >= all_tokens * FREQUENT_SHARE).select("word", "seen", "price")
     floor = math.log10(train_tokens + distinct + 1)
-    known = documents.sparkSession.sparkContext.broadcast(
-        {bytes(word): (seen > 0, math.log10(seen + 1) - floor, price) for word, seen, price in frequent.collect()})
+    frequent_words = frequent.collect()
+    # Place 0 stands for every word that is not frequent.
+    places = {bytes(word): i for i, (word, _, _) in enumerate(frequent_words, 1)}
+    worth = np.array([(0, 0, 0), *((seen > 0, math.log10(seen + 1) - floor, price) for _, seen, price in frequent_words)], float)
+    shared = documents.sparkSession.sparkContext.broadcast((places, worth.T.copy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, row = known.value, TaskContext.get().partitionId() << 33
+        (places, (known, bases, prices)), row = shared.value, TaskContext.get().partitionId() << 33
         for batch in batches:
             heads, rare = [], []
             for doc_id, held, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                words = Counter(tokens(text))
-                n_known, base, total = 0, 0.0, 0.0
-                for word, times in words.items():
-                    if (entry := table.get(word)) is None:
-                        rare.append((row, word, times))
-                    else:
-                        n_known += times * entry[0]
-                        base += times * entry[1]
-                        total += times * entry[2]
-                heads.append((row, doc_id, held, words.total(), n_known, base, total))
+                words = tokens(text)
+                at = np.fromiter(map(places.get, words, repeat(0)), np.int64, len(words))
+                heads.append((row, doc_id, held, len(words), int(known[at].sum()), bases[at].sum(), prices[at].sum()))
+                others = Counter(words[i] for i in np.flatnonzero(at == 0))
+                rare.extend((row, word, times) for word, times in others.items())
                 row += 1
             yield _batch(heads, (0, 3, 4, 5, 6, 7, 8))
             if rare:
