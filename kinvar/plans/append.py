@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kinvar import schema
 from kinvar.plans.layouts import (
-    LOAD_COUNTS, QUARANTINE, REJECTED_MANIFEST, cluster_columns, wide_tables, WIDE,
+    LOAD_COUNTS, QUARANTINE, REJECTED_MANIFEST, cluster_columns, sorted_variants, wide_tables, WIDE,
 )
 from kinvar.plans import checks
 from kinvar.sources.cohort import Cohort
@@ -58,16 +58,16 @@ def append_new_families(spark: SparkSession, lines: LineTables, store: str, cuto
 
     Returns ``table_name, row_count`` of the tables after the job.
     """
-    new_lines = lines.with_manifest(received_since(lines.manifest, cutoff))
-    built = wide_tables(Cohort(new_lines), with_genos)
-    for name, fresh in built.items():
-        stored = read_table(spark, store, name, required=False)
-        if stored is None:
-            write_table(fresh, store, name, cluster_columns(WIDE, name))
-            continue
-        rows = new_key_rows(fresh, stored, schema.WIDE_KEYS[name])
-        write_table(rows, store, name, cluster_columns(WIDE, name), mode="append")
-    append_side_outputs(new_lines, store)
+    with sorted_variants(lines.with_manifest(received_since(lines.manifest, cutoff))) as new_lines:
+        built = wide_tables(Cohort(new_lines), with_genos)
+        for name, fresh in built.items():
+            stored = read_table(spark, store, name, required=False)
+            if stored is None:
+                write_table(fresh, store, name, cluster_columns(WIDE, name))
+                continue
+            rows = new_key_rows(fresh, stored, schema.WIDE_KEYS[name])
+            write_table(rows, store, name, cluster_columns(WIDE, name), mode="append")
+        append_side_outputs(new_lines, store)
     return row_counts(spark, store, list(built))
 
 

@@ -20,7 +20,7 @@ from kinvar.operators.dedup import later_rows
 from kinvar.plans import tables
 from kinvar.sources.cohort import Cohort
 from kinvar.sources.headers import header_slots_by_position
-from kinvar.sources.lines import LineTables, complete_lines, data_lines, file_fields, is_comment
+from kinvar.sources.lines import LineTables, complete_lines, data_lines, file_fields, short_lines
 from kinvar.sources.manifest import all_manifest_files
 
 
@@ -188,9 +188,9 @@ def quarantine_short_lines(lines: LineTables) -> DataFrame:
         df = lines.of_kind(kind)
         fields = file_fields(df)
         n_present = reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("long") for c in fields])
-        short = df.where(~is_comment(kind)).select(
+        short = short_lines(df, kind).select(
             F.lit(kind).alias("file_kind"), "source_file", "line_no", n_present.alias("n_present"),
-        ).where(F.col("n_present") < len(fields))
+        )
         out = short if out is None else out.unionByName(short)
     return out
 
@@ -200,7 +200,6 @@ def typed_variant_records(cohort: Cohort) -> DataFrame:
     return tables.typed_records(cohort).select("manifest_line", "line_no", *schema.RECORD_COLUMNS)
 
 
-
 def quarantine_short_lines_of(lines: LineTables) -> DataFrame:
     """Short lines of the files the valid manifest lines name (for loading part of a manifest)."""
     named = all_manifest_files(Cohort(lines).manifest).select("file_kind", "source_file").distinct()

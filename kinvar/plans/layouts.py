@@ -13,20 +13,28 @@ skips comment lines, quarantines short lines (``quarantined_lines``) and reports
 per-file line counts (``load_counts``).  Tables are written with ``overwrite``, so
 a rerun replaces them; every table's content is fixed by load order, so row
 counts do not depend on partitioning.
+
+The variant lines are by far the largest input and most tables come from them.  A
+load reads them once, into a scratch copy sorted into complete and short lines, and
+each table then reads only the columns it needs from that copy.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from kinvar import schema
 from kinvar.plans import checks, tables
 from kinvar.sources.cohort import Cohort
-from kinvar.sources.lines import LineTables
+from kinvar.session import scratch_path
+from kinvar.sources.lines import COMPLETE, LineTables, has_all_fields
 from kinvar.sources.manifest import scan_manifest
-from kinvar.sources.store import row_counts, write_tables
+from kinvar.sources.store import remove_folder, row_counts, write_tables
 
 WIDE = "wide"
 SPLIT = "split"
@@ -115,16 +123,34 @@ def side_outputs(lines: LineTables, layout: str) -> dict[str, DataFrame]:
     return out
 
 
+@contextmanager
+def sorted_variants(lines: LineTables) -> Iterator[LineTables]:
+    """``lines`` with a scratch copy of the variant lines that valid manifest lines name.
+
+    The copy has a folder for complete and one for short lines, and is removed at the end.
+    """
+    spark = lines.manifest.sparkSession
+    named = Cohort(lines).files("vars").select("source_file")
+    marked = lines.vars.withColumn(COMPLETE, has_all_fields(lines.vars)).join(named, "source_file", "left_semi")
+    path = scratch_path(spark, "variant-lines")
+    marked.write.partitionBy(COMPLETE).parquet(path)
+    fields = T.StructType([field for field in marked.schema if field.name != COMPLETE]).add(COMPLETE, "boolean")
+    try:
+        yield lines.with_variants(spark.read.schema(fields).parquet(path))
+    finally:
+        remove_folder(spark, path)
+
+
 def load(spark: SparkSession, lines: LineTables, store: str, layout: str = WIDE,
          with_genos: bool = True, workers: int = 4) -> DataFrame:
     """Build and write one layout under ``store``; returns ``table_name, row_count``.
 
     Tables are independent, so up to ``workers`` of them are written at once.
     """
-    cohort = Cohort(lines)
-    built = LAYOUTS[layout](cohort, with_genos)
-    outputs = {name: (df, cluster_columns(layout, name)) for name, df in built.items()}
-    outputs.update({name: (df, ()) for name, df in side_outputs(lines, layout).items()})
-    write_tables({name: df for name, (df, _) in outputs.items()}, store,
-                 lambda name: outputs[name][1], workers)
+    with sorted_variants(lines) as ready:
+        built = LAYOUTS[layout](Cohort(ready), with_genos)
+        outputs = {name: (df, cluster_columns(layout, name)) for name, df in built.items()}
+        outputs.update({name: (df, ()) for name, df in side_outputs(ready, layout).items()})
+        write_tables({name: df for name, (df, _) in outputs.items()}, store,
+                     lambda name: outputs[name][1], workers)
     return row_counts(spark, store, list(built))

@@ -2,7 +2,8 @@
 
 Each table is keyed by ``source_file`` (the path the manifest lists) and
 ``line_no`` (1-based line number in that file).  Fields are text exactly as
-written; a NULL field means the line was too short to have it.
+written; a NULL field means the line was too short to have it.  Lines that a load
+has sorted into complete and short ones carry that in the column ``complete``.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ FIRST_FIELD = {
     "comphet": "rec_id",
 }
 
-_KEY_COLUMNS = ("source_file", "line_no")
+COMPLETE = "complete"
+_KEY_COLUMNS = ("source_file", "line_no", COMPLETE)
 
 
 def file_fields(df: DataFrame) -> list[str]:
-    """The file fields of a line table: every column but ``source_file`` and ``line_no``."""
+    """The file fields of a line table: every column but its place and ``complete``."""
     return [c for c in df.columns if c not in _KEY_COLUMNS]
 
 
@@ -37,6 +39,8 @@ def is_comment(kind: str) -> Column:
 
 def has_all_fields(df: DataFrame) -> Column:
     """No file field is NULL."""
+    if COMPLETE in df.columns:
+        return F.col(COMPLETE)
     return all_present(file_fields(df))
 
 
@@ -47,7 +51,7 @@ def data_lines(df: DataFrame, kind: str) -> DataFrame:
 
 def complete_lines(df: DataFrame, kind: str) -> DataFrame:
     """Data lines with every field present: the lines a load stores."""
-    return df.where(~is_comment(kind) & has_all_fields(df))
+    return df.where(~is_comment(kind) & has_all_fields(df)).drop(COMPLETE)
 
 
 def short_lines(df: DataFrame, kind: str) -> DataFrame:
@@ -103,5 +107,11 @@ class LineTables:
 
     def with_manifest(self, manifest: DataFrame) -> "LineTables":
         """The same files under another manifest, e.g. the lines received after a cutoff."""
-        frames = {k: v for k, v in self._frames.items() if k != "manifest"}
-        return LineTables(reader=self._reader, manifest=manifest, **frames)
+        return self._replaced("manifest", manifest)
+
+    def with_variants(self, variants: DataFrame) -> "LineTables":
+        """The same tables with other variant lines, e.g. a sorted copy of those a load needs."""
+        return self._replaced("vars", variants)
+
+    def _replaced(self, kind: str, table: DataFrame) -> "LineTables":
+        return LineTables(reader=self._reader, **{**self._frames, kind: table})

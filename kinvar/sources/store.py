@@ -90,6 +90,12 @@ def register_views(spark: SparkSession, store: str, names: Sequence[str]) -> lis
     return [name for name, table in found.items() if table is not None]
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that the caller wrote in this run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _move_only_file(spark: SparkSession, folder: str, path: str) -> None:
     """Give the single data file of a folder written just before its final name; the folder goes."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kinvar import schema
 from kinvar.operators.dedup import first_wins
 from kinvar.plans import checks
-from kinvar.plans.layouts import QUARANTINE, WIDE, cluster_columns, wide_tables
+from kinvar.plans.layouts import QUARANTINE, WIDE, cluster_columns, sorted_variants, wide_tables
 from kinvar.sources.cohort import Cohort
 from kinvar.sources.lines import LineTables
 from kinvar.sources.store import row_counts, run_concurrently, write_table
@@ -41,13 +41,13 @@ def _log_path(store: str, name: str, batch_id: int | None = None) -> str:
 def ingest_batch(lines: LineTables, batch: DataFrame, store: str, batch_id: int,
                  with_genos: bool = True) -> None:
     """Load one batch of manifest lines into the log (idempotent per ``batch_id``)."""
-    batch_lines = lines.with_manifest(batch)
-    built = wide_tables(Cohort(batch_lines), with_genos, with_order=True)
-    built[QUARANTINE] = checks.quarantine_short_lines_of(batch_lines)
-    run_concurrently({
-        name: (lambda n=name, d=df: d.write.mode("overwrite").parquet(_log_path(store, n, batch_id)))
-        for name, df in built.items()
-    })
+    with sorted_variants(lines.with_manifest(batch)) as batch_lines:
+        built = wide_tables(Cohort(batch_lines), with_genos, with_order=True)
+        built[QUARANTINE] = checks.quarantine_short_lines_of(batch_lines)
+        run_concurrently({
+            name: (lambda n=name, d=df: d.write.mode("overwrite").parquet(_log_path(store, n, batch_id)))
+            for name, df in built.items()
+        })
 
 
 def start_ingest(lines: LineTables, manifest_stream: DataFrame, store: str, checkpoint: str,
