@@ -11,6 +11,7 @@ from kinvar import jobs
 from kinvar.plans import analyses as A
 from kinvar.plans import layouts, reports
 from kinvar.plans.append import append_new_families
+from kinvar.sources.cohort import Cohort
 from kinvar.sources.lines import LineTables
 from kinvar.sources.store import read_table, write_table
 
@@ -127,3 +128,13 @@ def test_candidate_summary_adds_up_to_each_report(spark, small):
     totals = {r["report"]: r["n"] for r in summary.groupBy("report").agg(F.sum("n_rows").alias("n")).collect()}
     assert totals.get("splice_recessive_vars", 0) == jobs.rare_vars_splice(spark, small).count()
     assert totals.get("regSV_comphet_vars", 0) == jobs.comphet_reg_sv_coding_anno(spark, small).count()
+
+
+def test_loads_read_the_variant_lines_once(spark, small):
+    lines = LineTables.read_parquet(spark, small)
+    with layouts.sorted_variants(lines) as ready:
+        folder = os.path.dirname(os.path.dirname(ready.vars.inputFiles()[0])).removeprefix("file://")
+        built = {**layouts.wide_tables(Cohort(ready)), **layouts.side_outputs(ready, layouts.WIDE)}
+        assert not [name for name, df in built.items() if any("variant_lines" in file for file in df.inputFiles())]
+        assert os.path.exists(folder)
+    assert not os.path.exists(folder)
