@@ -34,7 +34,8 @@ from kinvar.sources.cohort import Cohort
 from kinvar.session import scratch_path
 from kinvar.sources.lines import COMPLETE, LineTables, has_all_fields
 from kinvar.sources.manifest import scan_manifest
-from kinvar.sources.store import remove_folder, row_counts, write_tables
+from kinvar.sources.store import remove_folder, row_counts, write_table, write_tables
+from kinvar.sources.tsv import missing_files, read_intake
 
 WIDE = "wide"
 SPLIT = "split"
@@ -44,6 +45,7 @@ REJECTED_MANIFEST = "rejected_manifest_lines"
 QUARANTINE = "quarantined_lines"
 LOAD_COUNTS = "load_counts"
 UNKNOWN_PAIR_MEMBERS = "unknown_pair_members"
+MISSING_FILES = "missing_files"
 
 
 def wide_tables(cohort: Cohort, with_genos: bool = True, with_order: bool = False) -> dict[str, DataFrame]:
@@ -154,3 +156,21 @@ def load(spark: SparkSession, lines: LineTables, store: str, layout: str = WIDE,
         write_tables({name: df for name, (df, _) in outputs.items()}, store,
                      lambda name: outputs[name][1], workers)
     return row_counts(spark, store, list(built))
+
+
+def load_intake(spark: SparkSession, folder: str, store: str, layout: str = WIDE) -> DataFrame:
+    """Load a folder of manifests and tab-separated files; files named but absent go to ``missing_files``.
+
+    The texts are split into fields once, into a scratch copy that all tables read.
+    """
+    read = read_intake(spark, folder)
+    tables_of = {"manifest": schema.MANIFEST_TABLE, "headers": schema.HEADER_TABLE,
+                 **{kind: table for kind, (_, table) in schema.FILE_KINDS.items()}}
+    path = scratch_path(spark, "line-tables")
+    write_tables({f"{table}.parquet": read.of_kind(kind) for kind, table in tables_of.items()}, path, lambda name: ())
+    try:
+        lines = LineTables.read_parquet(spark, path)
+        write_table(missing_files(spark, folder, lines), store, MISSING_FILES)
+        return load(spark, lines, store, layout)
+    finally:
+        remove_folder(spark, path)

@@ -10,21 +10,24 @@ than the lines, which adaptive execution broadcasts back to them.
 Blank lines are skipped.  Lines starting with ``#`` are comments: their text is
 kept in the first field and the other fields are NULL.  Every kind but PED has
 a header: its file's first non-comment line.  A line with fewer fields than its
-file needs keeps NULL in the missing ones (a short line).  PED, GADO, gene and
-comphet fields are taken by position; variant fields by their header names,
-with the genotype block (``GT_``/``GQ_`` columns, in header order) as an array.
+file needs keeps NULL in the missing ones (a short line).  Fields are taken by
+position; the genotype block of a variant file (``GT_``/``GQ_`` columns, in header
+order) may stand anywhere, is taken out first and becomes an array.
 """
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinvar import schema
 from kinvar.operators.ordinal import dense_ordinal
 from kinvar.sources.lines import LineTables
+from kinvar.sources.manifest import all_manifest_files, valid_manifest
 
 # Positional field names of the kinds read by position.
 POSITIONAL_FIELDS = {
@@ -49,10 +52,30 @@ def without_host(path: Column) -> Column:
     return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
 
 
-def numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class Under:
+    """The files anywhere under ``folder`` whose names match ``pattern``, called by their path below it."""
+
+    folder: str
+    pattern: str
+
+    def read(self, reader: DataFrameReader) -> DataFrameReader:
+        return reader.option("recursiveFileLookup", True).option("pathGlobFilter", self.pattern)
+
+    def name(self, path: Column) -> Column:
+        folder = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", self.folder).rstrip("/")
+        return F.substr(path, F.lit(len(folder) + 2))
+
+
+def numbered_lines(spark: SparkSession, paths: str | Sequence[str] | Under) -> DataFrame:
     """``source_file, line_no, value`` for every line of the given files (globs allowed)."""
-    raw = spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
-        local_path(F.col("_metadata.file_path")).alias("source_file"),
+    source_file = local_path(F.col("_metadata.file_path"))
+    if isinstance(paths, Under):
+        texts, source_file = paths.read(spark.read).text(paths.folder), paths.name(source_file)
+    else:
+        texts = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    raw = texts.select(
+        source_file.alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         "value",
@@ -103,10 +126,11 @@ def read_positional(spark: SparkSession, paths, kind: str) -> DataFrame:
     return lines.select("source_file", "line_no", *_fields_by_position(names))
 
 
-def _genotype_positions() -> Column:
+def _positions(genotypes: bool) -> Column:
+    """Where the header has the genotype block, or all other fields."""
     indexed = F.transform(F.col("_header"), lambda name, i: F.struct(name.alias("name"), i.alias("pos")))
-    block = F.filter(indexed, lambda s: s["name"].startswith("GT_") | s["name"].startswith("GQ_"))
-    return F.transform(block, lambda s: s["pos"])
+    found = F.filter(indexed, lambda s: (s["name"].startswith("GT_") | s["name"].startswith("GQ_")) == F.lit(genotypes))
+    return F.transform(found, lambda s: s["pos"])
 
 
 def read_variants(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
@@ -116,12 +140,12 @@ def read_variants(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
     lines = _classified(numbered, heads)
     tokens = F.split(F.col("value"), "\t", -1)
     with_tokens = lines.select("source_file", "line_no", "value", "_comment", "_header",
-                               tokens.alias("_tokens"), _genotype_positions().alias("_gpos"))
+                               tokens.alias("_tokens"), _positions(True).alias("_gpos"),
+                               _positions(False).alias("_fpos"))
 
-    def field(name: str, first: bool) -> Column:
-        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int") - 1
-        value = F.when(pos >= 0, F.get(F.col("_tokens"), pos))
-        if first:
+    def field(name: str, i: int) -> Column:
+        value = F.get(F.col("_tokens"), F.get(F.col("_fpos"), F.lit(i)))
+        if i == 0:
             return F.when(F.col("_comment"), F.col("value")).otherwise(value).alias(name)
         return F.when(~F.col("_comment"), value).alias(name)
 
@@ -129,7 +153,7 @@ def read_variants(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
     genotypes = F.when(complete_block, F.transform(F.col("_gpos"), lambda p: F.get(F.col("_tokens"), p)))
     variants = with_tokens.select(
         "source_file", "line_no",
-        *[field(n, i == 0) for i, n in enumerate(schema.VARIANT_FIELD_NAMES)],
+        *[field(n, i) for i, n in enumerate(schema.VARIANT_FIELD_NAMES)],
         genotypes.alias("genotypes"),
     )
     headers = heads.select(
@@ -139,9 +163,10 @@ def read_variants(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
     return variants, headers
 
 
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """A manifest TSV read by column name: one row per data line, numbered in file order.
+def read_manifest(spark: SparkSession, path: str | Under) -> DataFrame:
+    """Manifest TSVs read by column name: one row per data line, numbered in file order.
 
+    Several manifests count as one, in the order of their paths.
     ``received_at`` is parsed when the manifest has such a column, else NULL.
     """
     numbered = numbered_lines(spark, path)
@@ -152,8 +177,11 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
         pos = F.array_position(F.col("_header"), F.lit(name)).cast("int") - 1
         return F.when(pos >= 0, F.get(tokens, pos))
 
-    typed = lines.select(
-        "line_no",
+    sizes = numbered.groupBy("source_file").agg(F.max("line_no").alias("_size"))
+    earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("source_file", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    typed = lines.join(offsets, "source_file").select(
+        (F.col("_before") + F.col("line_no")).alias("line_no"),
         *[(without_host(by_name(c)) if c in schema.MANIFEST_FILE_COLUMNS else by_name(c)).alias(c)
           for c in MANIFEST_COLUMNS],
         F.to_timestamp(by_name("received_at")).alias("received_at"),
@@ -163,7 +191,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_cohort_files(spark: SparkSession, manifest_path: str, file_globs: dict[str, str]) -> LineTables:
+def read_cohort_files(spark: SparkSession, manifest_path: str | Under,
+                      file_globs: dict[str, str] | dict[str, Under]) -> LineTables:
     """Line tables of a cohort kept as TSV files.
 
     ``file_globs`` maps each file kind (``ped``, ``gado``, ``genes``, ``vars``,
@@ -181,3 +210,21 @@ def read_cohort_files(spark: SparkSession, manifest_path: str, file_globs: dict[
         headers=headers,
         comphet=read_positional(spark, file_globs["comphet"], "comphet"),
     )
+
+
+def read_intake(spark: SparkSession, folder: str) -> LineTables:
+    """Line tables of a folder in which manifests and the files they name lie at any depth.
+
+    Manifests are called ``manifest.tsv`` and name the other files by their path below the
+    folder.  The end of a file's name tells its kind, as in ``F1.vars.tsv.gz``.
+    """
+    return read_cohort_files(spark, Under(folder, "manifest.tsv"),
+                             {kind: Under(folder, f"*.{kind}.tsv*") for kind in schema.FILE_KINDS})
+
+
+def missing_files(spark: SparkSession, folder: str, lines: LineTables) -> DataFrame:
+    """The files that valid manifest lines name but that do not lie in the folder."""
+    files = Under(folder, "*.tsv*")
+    present = files.read(spark.read.format("binaryFile")).load(folder).select(
+        files.name(local_path(F.col("_metadata.file_path"))).alias("source_file"))
+    return all_manifest_files(valid_manifest(lines.manifest)).join(present, "source_file", "left_anti")
