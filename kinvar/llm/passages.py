@@ -8,7 +8,8 @@ strings of one document that pick the same suffix lie together and form a piece.
 Each batch of documents becomes an index sorted by suffix.  Indexes of equal size are
 merged, so a corpus of n batches is held in at most log n indexes, and a lookup merges
 through these.  Pieces found twice are repeats as a whole.  Pieces whose suffix also begins
-differently continued elsewhere are compared string by string.
+differently continued elsewhere are compared string by string: side by side in one task, or,
+where a suffix goes on in very many ways, by counting the hashes of their strings.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from kinvar.llm.near_copies import mixed
 REPEAT_BYTES = 200
 GRAM_BYTES = 48
 BATCHES = 2
+MOST_WAYS = 5_000  # in which a suffix may go on for its pieces to be compared in one task
 _GRAMS = REPEAT_BYTES - GRAM_BYTES + 1  # in each 200-byte string
 _PLACE = (1 << 20) - 1
 _SEGMENT = 1 << 19
@@ -171,7 +173,8 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         family.add(rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
     found = _pieces_of(rows).join(family.repeated(), ["suffix", "content"]).select(
         "doc_id", "suffix", "start", "end", (F.col("times") > 1).alias("whole"),
-        ((F.col("ways") > 1) & ((F.col("times") == 1) | (F.col("doc_id") == F.col("owner")))).alias("open"))
+        ((F.col("ways") > 1) & ((F.col("times") == 1) | (F.col("doc_id") == F.col("owner")))).alias("open"),
+        (F.col("ways") > MOST_WAYS).alias("common"))
     found = stored(found, "repeated-pieces")
     spans = found.where("whole").select("doc_id", "start", "end").union(_open_spans(rows, found.where("open")))
     by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -181,12 +184,44 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
 
 def _open_spans(rows: DataFrame, open_pieces: DataFrame) -> DataFrame:
     """What repeats of the pieces whose suffix goes on in several ways."""
-    wanted = open_pieces.groupBy("doc_id").agg(F.collect_list(F.struct("suffix", "start", "end")).alias("pieces"))
-    texts = rows.select("doc_id", F.col("text").cast("binary").alias("text")).join(wanted, "doc_id").select(
+    few = _texts_of(rows, open_pieces.where(~F.col("common")))
+    return sorted_groups(few, "suffix").mapInArrow(_compared, "doc_id long, start int, end int").union(
+        _counted(_texts_of(rows, open_pieces.where("common"))))
+
+
+def _texts_of(rows: DataFrame, found: DataFrame) -> DataFrame:
+    wanted = found.groupBy("doc_id").agg(F.collect_list(F.struct("suffix", "start", "end")).alias("pieces"))
+    return rows.select("doc_id", F.col("text").cast("binary").alias("text")).join(wanted, "doc_id").select(
         "doc_id", "text", F.explode("pieces").alias("piece")).select(
         F.col("piece.suffix").alias("suffix"), "doc_id", F.col("piece.start").alias("start"),
         F.expr("substring(text, piece.start + 1, piece.end - piece.start)").alias("text"))
-    return sorted_groups(texts, "suffix").mapInArrow(_compared, "doc_id long, start int, end int")
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash and first byte of every 200-byte string of each piece."""
+    rolling = RollingHash()
+    for batch in batches:
+        hashes = [rolling.read(np.frombuffer(text.as_py(), np.uint8)).strings(REPEAT_BYTES) for text in batch.column(3)]
+        counts = [len(found) for found in hashes]
+        suffix, doc_id, piece = (np.repeat(batch.column(i).to_numpy(zero_copy_only=False), counts) for i in range(3))
+        start = piece + np.concatenate([np.arange(n) for n in counts]) if counts else piece
+        string = np.concatenate(hashes).view(np.int64) if hashes else suffix
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(suffix, pa.int64()), pa.array(string, pa.int64()), pa.array(doc_id, pa.int64()),
+             pa.array(piece.astype(np.int32)), pa.array(start.astype(np.int32))],
+            names=["suffix", "string", "doc_id", "piece", "start"])
+
+
+def _counted(texts: DataFrame) -> DataFrame:
+    """What ``_compared`` finds, without bringing the pieces of a suffix together."""
+    strings = texts.mapInArrow(_strings, "suffix long, string long, doc_id long, piece int, start int")
+    repeated = strings.groupBy("suffix", "string").count().where("count > 1").drop("count")
+    runs = strings.join(repeated, ["suffix", "string"]).groupBy("doc_id", "piece").agg(
+        F.sort_array(F.collect_set("start")).alias("starts"))
+    # Neighbouring strings of a piece make one span.
+    return runs.selectExpr("doc_id", f"""inline(arrays_zip(
+        filter(starts, s -> NOT array_contains(starts, s - 1)),
+        transform(filter(starts, s -> NOT array_contains(starts, s + 1)), s -> s + {REPEAT_BYTES}))) AS (start, end)""")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
