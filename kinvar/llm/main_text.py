@@ -3,13 +3,13 @@
 A page becomes a small tree without menus, forms, adverts and the like.  Each paragraph
 gives points for its length and commas to the elements above it, the more the closer, and
 an element's points are discounted by the share of its text that lies in links.  The best
-element and those of its siblings that also read like text are kept.
+element leads to the article that encloses it, of which everything but lists of links is kept.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -35,6 +35,8 @@ BLOCKS = set(
     "address article blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Words of a class or id that mark an element as holding the whole article.
+CONTENT_NAMES = set("article content entry main post story".split())
 # An element that ends by itself where one of the others begins, up to the element that bounds it.
 SELF_CLOSING = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -43,8 +45,7 @@ SELF_CLOSING = {
 }
 NO_BOUNDS: tuple[set, set] = (set(), set())
 
-SIBLING_SHARE = 0.2  # of the best score, from which a sibling is kept
-MOST_LINKS = 0.5  # share of link text up to which a short sibling is kept
+MOST_LINKS = 0.5  # share of link text up to which an element is no list of links
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
@@ -53,21 +54,21 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "dropped", "points")
+    __slots__ = ("tag", "parent", "children", "dropped", "content", "points")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, attributes: str = ""):
+        names = _name_words(attributes) if attributes else set()
+        self.tag, self.parent = tag, parent
+        self.dropped = tag in DROPPED or tag not in ALWAYS_KEPT and not names.isdisjoint(DROPPED_NAMES)
+        self.content = tag in ("article", "main") or not names.isdisjoint(CONTENT_NAMES)
         self.children: list[Element | str] = []
         self.points = 0.0
 
 
-def _is_dropped(tag: str, attributes: str) -> bool:
-    if tag in DROPPED:
-        return True
-    if not attributes or tag in ALWAYS_KEPT:
-        return False
+def _name_words(attributes: str) -> set[str]:
+    """The words of an element's class and id."""
     names = " ".join("".join(found) for found in _NAMES.findall(attributes))
-    return any(word.lower() in DROPPED_NAMES for word in _NAME_WORD.findall(names))
+    return {word.lower() for word in _NAME_WORD.findall(names)}
 
 
 def parse(html: str) -> Element:
@@ -89,7 +90,7 @@ def parse(html: str) -> Element:
         ends, bounds = SELF_CLOSING.get(tag, NO_BOUNDS)
         for other in ends:
             here = _closed(here, other, bounds)
-        element = Element(tag, here, _is_dropped(tag, found[3]))
+        element = Element(tag, here, found[3])
         here.children.append(element)
         if tag in RAW_TEXT:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
@@ -181,19 +182,38 @@ def main_text(html: str) -> str:
     best = max(order, key=score)
     if not score(best):
         best = next((node for node in order if node.tag in ("article", "main")), root)
-    if best.parent is None:
-        return "\n".join(blocks_of(best))
-    least = SIBLING_SHARE * score(best)
-
-    def reads_like_text(node: Element) -> bool:
-        length, links, _ = sums.get(node, (0, 0, 0))
-        if node.tag in HEADINGS or node.tag == "p":
-            return links <= MOST_LINKS * length
-        return bool(length) and least > 0 and score(node) >= least
-
-    kept = [node for node in best.parent.children
-            if node is best or isinstance(node, Element) and not node.dropped and reads_like_text(node)]
-    return "\n".join(block for node in kept for block in blocks_of(node))
+
+    def is_link_list(nodes: list[Element | str]) -> bool:
+        length = links = 0
+        for node in nodes:
+            more, linked, _ = (len(node.strip()), 0, 0) if isinstance(node, str) else sums.get(node, (0, 0, 0))
+            length, links = length + more, links + linked
+        return links > MOST_LINKS * length
+
+    top, above = best, best.parent
+    while above is not None and not is_link_list([above]):
+        if above.content or any(isinstance(child, Element) and child.tag in HEADINGS for child in above.children):
+            top = above
+        above = above.parent
+    top, inner = top.parent or top, best
+    while inner is not top:
+        inner.parent.children = _without(is_link_list, inner.parent.children, inner)
+        inner = inner.parent
+    return "\n".join(blocks_of(top))
+
+
+def _without(is_unwanted: Callable[[list], bool], children: list[Element | str], inner: Element) -> list[Element | str]:
+    """The children without unwanted blocks and lines; ``inner`` stays."""
+    kept: list[Element | str] = []
+    line: list[Element | str] = []
+    for child in children:
+        if child is inner or isinstance(child, Element) and child.tag in BLOCKS:
+            kept += [] if is_unwanted(line) else line
+            kept += [child] if child is inner or not is_unwanted([child]) else []
+            line = []
+        else:
+            line.append(child)
+    return kept + ([] if is_unwanted(line) else line)
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
