@@ -6,8 +6,8 @@ smallest 48-byte hash.  Equal strings pick the same suffix, so no repeat is miss
 strings of one document that pick the same suffix lie together and form a piece.
 
 Each batch of documents becomes an index sorted by suffix.  Indexes of equal size are
-merged, so a corpus of n batches is held in at most log n indexes, and a lookup merges
-through these.  Pieces found twice are repeats as a whole.  Pieces whose suffix also begins
+merged, so a corpus of n batches is held in at most log n indexes, and a lookup
+joins with these.  Pieces found twice are repeats as a whole.  Pieces whose suffix also begins
 differently continued elsewhere are compared string by string: side by side in one task, or,
 where a suffix goes on in very many ways, by counting the hashes of their strings.
 """
