@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinvar.llm import exact_copies as copies
-from kinvar.llm import lattice, main_text, mixing, near_copies, packing, passages, quality_rules, secret_scan, warc
+from kinvar.llm import (
+    lattice, lexical_search, main_text, mixing, near_copies, neighbours, packing, passages, quality_rules, secret_scan,
+    spelling, warc,
+)
 from kinvar.session import scratch_path
 
 
@@ -84,3 +87,18 @@ def cut_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", "n_bytes",
         F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every frequent word of the documents with its near words and the form it likely stands for."""
+    return spelling.spelling_variants(spelling.vocabulary(_table(spark, source_dir, "documents")))
+
+
+def search_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that best match the words of each benchmark item."""
+    return lexical_search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest neighbours of every fiftieth embedding among all embeddings."""
+    return neighbours.nearest_neighbours(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
