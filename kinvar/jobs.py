@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinvar.plans import analyses as A
 from kinvar.plans import checks as C
 from kinvar.plans import tables as T
+from kinvar.plans import trios
 from kinvar.sources.cohort import Cohort
 from kinvar.sources.cohort import scan_cohort as _scan_cohort
 from kinvar.sources.headers import scan_headers as _scan_headers
@@ -399,3 +400,15 @@ def comphet_phase_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each rare pair's members sit in trans, per affected child with both parents."""
     t = _wide(spark, source_dir)
     return A.comphet_phase_check(t, A.comphet_rare(t.comphet, A.rare_vars(t.vars)))
+
+
+# ---------------------------------------------------------------- trios
+
+def discover_comphet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of rare records that affected children inherited one from each parent, from genotypes alone."""
+    return trios.discover_comphet(_cohort(spark, source_dir))
+
+
+def trio_mendelian_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per child, how many genotypes its recorded parents cannot have passed on."""
+    return trios.trio_mendelian_errors(_cohort(spark, source_dir))

@@ -232,13 +232,11 @@ genos AS (
   SELECT var_uniqueID, sampleID, pid, GT, GQ FROM (
     SELECT t.var_uniqueID, gt.sample AS sampleID, t.pid,
       CASE WHEN regexp_full_match(t.genotypes[gt.gt_pos + 1], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND CAST(t.genotypes[gt.gt_pos + 1] AS DOUBLE) = floor(CAST(t.genotypes[gt.gt_pos + 1] AS DOUBLE)) THEN CAST(CAST(t.genotypes[gt.gt_pos + 1] AS DOUBLE) AS BIGINT) END AS GT,
-      CASE WHEN regexp_full_match(t.genotypes[gq.pos + 1], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND CAST(t.genotypes[gq.pos + 1] AS DOUBLE) = floor(CAST(t.genotypes[gq.pos + 1] AS DOUBLE)) THEN CAST(CAST(t.genotypes[gq.pos + 1] AS DOUBLE) AS BIGINT) END AS GQ,
+      CASE WHEN regexp_full_match(t.genotypes[gt.gq_pos + 1], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND CAST(t.genotypes[gt.gq_pos + 1] AS DOUBLE) = floor(CAST(t.genotypes[gt.gq_pos + 1] AS DOUBLE)) THEN CAST(CAST(t.genotypes[gt.gq_pos + 1] AS DOUBLE) AS BIGINT) END AS GQ,
       t.manifest_line, t.line_no, gt.gt_pos
     FROM typed_records t
     JOIN variant_file_headers vh ON vh.source_file = t.source_file
-    JOIN (SELECT source_file, substr(name, 4) AS sample, pos AS gt_pos FROM gt_cols) gt
-      ON gt.source_file = t.source_file
-    JOIN header_cols gq ON gq.source_file = t.source_file AND gq.name = 'GQ_' || gt.sample
+    JOIN header_samples gt ON gt.source_file = t.source_file
     WHERE len(t.genotypes) = len(vh.genotype_columns)
   )
   QUALIFY row_number() OVER (PARTITION BY var_uniqueID, sampleID ORDER BY manifest_line, line_no, gt_pos) = 1

@@ -21,7 +21,7 @@ from kinvar.operators.dedup import first_wins, last_wins
 from kinvar.operators.gado import gado_percentile as _gado_percentile
 from kinvar.operators.genotypes import unpivot_genotypes
 from kinvar.sources.cohort import Cohort
-from kinvar.sources.headers import header_slots_by_name, header_slots_by_position
+from kinvar.sources.headers import header_slots_by_position
 from kinvar.sources.lines import complete_lines
 
 
@@ -265,13 +265,13 @@ def segregation(cohort: Cohort) -> DataFrame:
 def genos(cohort: Cohort, with_order: bool = False) -> DataFrame:
     """Long-form genotypes: one row per site and sample, the first line winning.
 
-    GT and GQ pair by sample name.  Lines whose genotype block is not as wide as
-    their file's header are short and give no genotypes.
+    The i-th GT column pairs with the i-th GQ column, whatever sample the latter names.
+    Lines whose genotype block is not as wide as their file's header give no genotypes.
     """
     lines = cohort.tagged("vars").select(
         "source_file", "manifest_line", "line_no", "pid", site_key().alias("var_uniqueID"), "genotypes",
     )
-    slots = header_slots_by_name(cohort.lines.headers)
+    slots = header_slots_by_position(cohort.lines.headers)
     joined = lines.join(slots.select("source_file", "header_width"), "source_file").where(
         F.size("genotypes") == F.col("header_width")
     ).drop("header_width")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinvar.operators.dedup import first_wins
 from kinvar.sources.lines import LineTables, complete_lines, data_lines
 from kinvar.sources.manifest import manifest_files, valid_manifest
 
@@ -23,6 +24,12 @@ class Cohort:
         self.lines = lines
         self.manifest = valid_manifest(lines.manifest)
 
+    def first_lines(self) -> "Cohort":
+        """The same files under the first valid manifest line of each pedigree alone."""
+        first = Cohort(self.lines)
+        first.manifest = first_wins(self.manifest, ["pid"], ["manifest_line"])
+        return first
+
     def files(self, kind: str, pid_as: str = "pid", extra: tuple[str, ...] = ()) -> DataFrame:
         """``manifest_line``, ``pid``, ``tot_aff``, ``source_file`` for one file kind.
 

@@ -21,7 +21,7 @@ def _positions(prefix: str) -> Column:
 
 
 def header_slots_by_position(headers: DataFrame) -> DataFrame:
-    """``source_file``, ``slots``, ``n_samples``: the i-th GT column paired with the i-th GQ column.
+    """``source_file``, ``slots``, ``n_samples``, ``header_width``: the i-th GT column paired with the i-th GQ column.
 
     A slot has ``sample`` (GT name without ``GT_``), ``gt_pos`` and ``gq_pos``
     (0-based; ``gq_pos`` NULL when there is no i-th GQ column) and ``name_match``
@@ -29,7 +29,8 @@ def header_slots_by_position(headers: DataFrame) -> DataFrame:
     """
     gts = _positions("GT_")
     gqs = _positions("GQ_")
-    with_arrays = headers.select("source_file", gts.alias("_gts"), gqs.alias("_gqs"))
+    with_arrays = headers.select("source_file", gts.alias("_gts"), gqs.alias("_gqs"),
+                                 F.size("genotype_columns").alias("header_width"))
 
     def slot(gt: Column, i: Column) -> Column:
         gq = F.get(F.col("_gqs"), i)
@@ -46,6 +47,7 @@ def header_slots_by_position(headers: DataFrame) -> DataFrame:
         F.transform(F.col("_gts"), slot).alias("slots"),
         F.size("_gts").cast("long").alias("n_samples"),
         F.size("_gqs").cast("long").alias("n_gq"),
+        "header_width",
     )
 
 
@@ -55,29 +57,3 @@ def scan_headers(headers: DataFrame) -> DataFrame:
     return slots.select("source_file", "n_samples", F.inline("slots")).select(
         "source_file", "sample", "gt_pos", "gq_pos", "name_match", "n_samples",
     )
-
-
-def header_slots_by_name(headers: DataFrame) -> DataFrame:
-    """``source_file``, ``slots``, ``header_width``: samples with both a GT_ and a GQ_ column.
-
-    Unlike :func:`header_slots_by_position`, GT and GQ are paired by sample name,
-    so a file that lists its GQ columns in another order still pairs correctly.
-    """
-    gts = _positions("GT_")
-    cols = F.col("genotype_columns")
-
-    def slot(gt: Column, i: Column) -> Column:
-        sample = F.substr(gt["name"], F.lit(4))
-        gq_pos = F.array_position(cols, F.concat(F.lit("GQ_"), sample)) - 1
-        return F.struct(
-            sample.alias("sample"),
-            gt["pos"].cast("long").alias("gt_pos"),
-            gq_pos.cast("long").alias("gq_pos"),
-            i.cast("long").alias("slot"),
-        )
-
-    return headers.select(
-        "source_file",
-        F.filter(F.transform(gts, slot), lambda s: s["gq_pos"] >= 0).alias("slots"),
-        F.size(cols).alias("header_width"),
-    )

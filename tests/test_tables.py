@@ -136,7 +136,7 @@ def test_one_site_two_genes(cohort):
     assert tables.consequence(cohort).where("var_dbID = 'chr1_1002_A_C'").count() == 3
 
 
-def test_genotypes_pair_by_name_across_header_layouts(cohort):
+def test_genotypes_pair_across_header_layouts(cohort):
     genos = tables.genos(cohort)
     # Four trio sites with three samples each; the duo's one site adds its two samples once.
     assert genos.count() == 4 * 3 + 2
