@@ -4,7 +4,7 @@
     python -m kinvar load --manifest manifest.tsv --files 'ped=GLOB' ... --store OUT
     python -m kinvar reports --store STORE --reports OUT/reports --exports OUT/exports
     python -m kinvar refresh --store STORE --reports OUT/reports --exports OUT/exports
-    python -m kinvar query NAME --source TABLES [--show N]
+    python -m kinvar query NAME --source TABLES_OR_STORE [--show N]
     python -m kinvar sql 'SELECT ... FROM vars JOIN family USING (pid)' --store STORE [--show N]
 
 ``TABLES`` is a folder of landed line tables (``<table>.parquet``).  With
@@ -19,9 +19,9 @@ import sys
 
 from kinvar import jobs
 from kinvar.plans import layouts, reports
+from kinvar.plans.stored import open_store
 from kinvar.session import build_session
 from kinvar.sources.lines import LineTables
-from kinvar.sources.store import register_views
 from kinvar.sources.tsv import read_cohort_files
 
 
@@ -72,8 +72,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "refresh":
         reports.refresh_reports(spark, args.store, args.reports, args.exports).show(truncate=False)
     elif args.command == "sql":
-        register_views(spark, args.store, layouts.TABLES)
-        spark.sql(args.statement).show(args.show, truncate=False)
+        open_store(spark, args.store).sql(args.statement).show(args.show, truncate=False)
     else:
         job = getattr(jobs, args.name, None)
         if job is None or args.name.startswith("_"):

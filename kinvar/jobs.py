@@ -1,7 +1,7 @@
 """Runnable jobs: each takes ``(spark, source_dir)`` and returns a DataFrame.
 
-``source_dir`` holds the landed line tables as ``<table>.parquet``.  Each job
-reads them, builds what it needs lazily and returns the result unevaluated;
+``source_dir`` holds the landed line tables as ``<table>.parquet``; analyses also take the
+folder of a wide store and then read its tables instead.  Each job reads them, builds what it needs lazily and returns the result unevaluated;
 loaders and exports also write their outputs under the session's checkpoint
 folder (see :mod:`kinvar.session`).
 """
@@ -14,11 +14,13 @@ from kinvar.plans import analyses as A
 from kinvar.plans import checks as C
 from kinvar.plans import tables as T
 from kinvar.plans import trios
+from kinvar import schema
 from kinvar.sources.cohort import Cohort
 from kinvar.sources.cohort import scan_cohort as _scan_cohort
 from kinvar.sources.headers import scan_headers as _scan_headers
 from kinvar.sources.lines import LineTables
 from kinvar.sources.manifest import scan_manifest as _scan_manifest
+from kinvar.sources.store import is_store
 from kinvar.operators.pairs import explode_pair_members as _explode_pair_members
 
 
@@ -31,6 +33,9 @@ def _cohort(spark: SparkSession, source_dir: str) -> Cohort:
 
 
 def _wide(spark: SparkSession, source_dir: str) -> A.WideTables:
+    """The cohort's tables: built from line tables, or read where the folder is a wide store."""
+    if is_store(spark, source_dir):
+        return A.WideTables.from_store(spark, source_dir)
     return A.WideTables.from_lines(_lines(spark, source_dir))
 
 
@@ -202,7 +207,7 @@ def genotype_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rare_vars(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rare records: population AF below 1% and cohort AF below 5%."""
-    return A.rare_vars(T.vars_wide(_cohort(spark, source_dir)))
+    return A.rare_vars(_wide(spark, source_dir).vars).select(*schema.RECORD_COLUMNS)
 
 
 def _single(spark: SparkSession, source_dir: str, analysis) -> DataFrame:
@@ -383,17 +388,30 @@ def segregation_recount(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.segregation_recount(t.vars, t.genos, t.samples)
 
 
-def candidate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows per pedigree in each of the eleven reports."""
-    from kinvar.plans.reports import candidate_summary as summarise, compute_reports, stored_candidates
+def _all_reports(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The eleven reports; the tables they share are built once."""
+    from kinvar.plans.reports import compute_reports, stored_candidates
     from kinvar.session import scratch_path
     from kinvar.sources.store import stored_table
 
     t, work = _wide(spark, source_dir), scratch_path(spark, "candidates")
-    # Eleven reports share these tables; each is built from the lines once.
     shared = t.scoped(family=stored_table(t.family, work, "family"),
                       genes_hpo=stored_table(t.genes_hpo, work, "genes_hpo", ("pid", "gene")))
-    return summarise(compute_reports(shared, *stored_candidates(t, work)))
+    return compute_reports(shared, *stored_candidates(t, work))
+
+
+def candidate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per pedigree in each of the eleven reports."""
+    from kinvar.plans.reports import candidate_summary as summarise
+
+    return summarise(_all_reports(spark, source_dir))
+
+
+def recurrent_candidate_genes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genes ranked by how many pedigrees have a candidate in them, with counts per inheritance model."""
+    from kinvar.plans.reports import recurrent_candidate_genes as rank_genes
+
+    return rank_genes(_all_reports(spark, source_dir), _wide(spark, source_dir).genes)
 
 
 def comphet_phase_check(spark: SparkSession, source_dir: str) -> DataFrame:

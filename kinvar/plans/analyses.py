@@ -61,14 +61,14 @@ PAIR_CLASSES = {
 
 
 class WideTables:
-    """The wide-layout tables an analysis reads: vars, family, genes_hpo, comphet, genos, samples.
+    """The wide-layout tables an analysis reads: vars, family, genes, genes_hpo, comphet, genos, samples.
 
     Tables are given as DataFrames or built on first use by ``loader``, so an
     analysis plans only the tables it reads.  ``vars`` may hold all 64 fields or
     the analysis projection; both work.
     """
 
-    NAMES = ("vars", "family", "genes_hpo", "comphet", "genos", "samples")
+    NAMES = ("vars", "family", "genes", "genes_hpo", "comphet", "genos", "samples")
 
     def __init__(self, loader=None, **tables: DataFrame):
         unknown = set(tables) - set(self.NAMES)
@@ -95,6 +95,7 @@ class WideTables:
         builders = {
             "vars": tables.vars_wide_all,
             "family": tables.family,
+            "genes": tables.genes,
             "genes_hpo": tables.genes_hpo,
             "comphet": tables.comphet,
             "genos": tables.genos,

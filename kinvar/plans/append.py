@@ -28,7 +28,7 @@ from kinvar.plans import checks
 from kinvar.sources.cohort import Cohort
 from kinvar.sources.lines import LineTables
 from kinvar.sources.manifest import scan_manifest
-from kinvar.sources.store import read_table, row_counts, write_table
+from kinvar.sources.store import read_table, row_counts, tables_folder, write_table
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -58,6 +58,7 @@ def append_new_families(spark: SparkSession, lines: LineTables, store: str, cuto
 
     Returns ``table_name, row_count`` of the tables after the job.
     """
+    store = tables_folder(spark, store)
     with sorted_variants(lines.with_manifest(received_since(lines.manifest, cutoff))) as new_lines:
         built = wide_tables(Cohort(new_lines), with_genos)
         for name, fresh in built.items():

@@ -34,7 +34,9 @@ from kinvar.sources.cohort import Cohort
 from kinvar.session import scratch_path
 from kinvar.sources.lines import COMPLETE, LineTables, has_all_fields
 from kinvar.sources.manifest import scan_manifest
-from kinvar.sources.store import remove_folder, row_counts, write_table, write_tables
+from kinvar.sources.store import (
+    put_in_force, remove_folder, row_counts, tables_folder, write_table, write_tables,
+)
 from kinvar.sources.tsv import missing_files, read_intake
 
 WIDE = "wide"
@@ -155,6 +157,8 @@ def load(spark: SparkSession, lines: LineTables, store: str, layout: str = WIDE,
         outputs.update({name: (df, ()) for name, df in side_outputs(ready, layout).items()})
         write_tables({name: df for name, (df, _) in outputs.items()}, store,
                      lambda name: outputs[name][1], workers)
+    if tables_folder(spark, store) != store:
+        put_in_force(spark, store, store)
     return row_counts(spark, store, list(built))
 
 

@@ -16,9 +16,10 @@ version.  If nothing changed, nothing is written.
 from __future__ import annotations
 
 import os
+from functools import reduce
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinvar.plans import analyses as A
@@ -75,6 +76,36 @@ def candidate_summary(reports: dict[str, DataFrame]) -> DataFrame:
     return stacked
 
 
+# Which inheritance model each report stands for, as bits.
+MODELS = {"n_recessive": 1, "n_denovo": 2, "n_comphet": 4}
+REPORT_MODELS = {
+    "splice_recessive_vars": 1, "exonicSV_recessive_vars": 1, "regSV_recessive_vars": 1,
+    "splice_dnm_vars": 2, "exonicSV_dnm_vars": 2, "regSV_dnm_vars": 2, "dnm_DDD_genes": 2,
+    "splice_comphet_vars": 4, "exonicSV_comphet_vars": 4, "exonicSV_both_comphet_vars": 4, "regSV_comphet_vars": 4,
+}
+
+
+def recurrent_candidate_genes(reports: dict[str, DataFrame], genes: DataFrame) -> DataFrame:
+    """Genes by how many pedigrees have a candidate in them, in all and under each inheritance model.
+
+    Each pedigree and gene first gets one set of models from all reports, so that a pedigree
+    counts once however many rows it has.  ``gene_rank`` is 1 plus the number of genes that more
+    pedigrees share.
+    """
+    found = [rows.select("pid", "gene", F.lit(REPORT_MODELS[name]).alias("model")).distinct()
+             for name, rows in reports.items()]
+    pedigrees = reduce(DataFrame.union, found).groupBy("gene", "pid").agg(F.bit_or("model").alias("models"))
+    counts = pedigrees.groupBy("gene").agg(
+        F.count(F.lit(1)).alias("n_pedigrees"),
+        *[F.count_if(F.col("models").bitwiseAND(bit) > 0).alias(name) for name, bit in MODELS.items()])
+    # One row for each number of pedigrees, far fewer than genes.
+    sizes = counts.groupBy("n_pedigrees").agg(F.count(F.lit(1)).alias("n_genes"))
+    above = Window.orderBy(F.desc("n_pedigrees")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = sizes.select("n_pedigrees", (F.coalesce(F.sum("n_genes").over(above), F.lit(0)) + 1).alias("gene_rank"))
+    return counts.join(ranks, "n_pedigrees").join(genes.select("gene", "pLI_gnomad"), "gene", "left").select(
+        "gene", "gene_rank", "n_pedigrees", *MODELS, "pLI_gnomad")
+
+
 def stored_candidates(t: A.WideTables, folder: str) -> tuple[DataFrame, DataFrame, A.PairSelection]:
     """The rare records, the rare pairs and their flagged members, each written once for all reports."""
     rare = stored_table(A.rare_vars(t.vars), folder, RARE_VARS, ("pid", "gene"))

@@ -66,9 +66,56 @@ def write_tables(tables: dict[str, DataFrame], store: str, cluster_by: Callable[
     )
 
 
+# Names the folder that holds a store's tables, once they have been revised.
+POINTER = "_tables_in_force"
+REVISED = "revised"
+
+
+def tables_folder(spark: SparkSession, store: str) -> str:
+    """The folder that holds the tables in force: the store itself or its revised copy."""
+    jvm, path = spark.sparkContext._jvm, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store, POINTER)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return store
+    stream = files.open(path)
+    name = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return os.path.join(store, name) if name else store
+
+
+def is_store(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds loaded tables rather than line tables."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "vars")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def spare_folder(spark: SparkSession, store: str) -> str:
+    """The folder for the next revision of the tables: whichever of the two is not in force."""
+    return os.path.join(store, REVISED) if tables_folder(spark, store) == store else store
+
+
+def put_in_force(spark: SparkSession, store: str, folder: str) -> None:
+    """Let readers find the tables in ``folder`` from now on; replacing one small file does it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    written = hadoop.Path(store, f"{POINTER}-{uuid.uuid4().hex[:12]}")
+    files = written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = files.create(written)
+    stream.write(bytearray("" if folder == store else os.path.basename(folder), "utf-8"))
+    stream.close()
+    _rename_over(spark, files.makeQualified(written), files.makeQualified(hadoop.Path(store, POINTER)))
+
+
+def _rename_over(spark: SparkSession, source, target) -> None:
+    """Rename a file, replacing any file of that name in the same step."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(source, target, replace)
+
+
 def read_table(spark: SparkSession, store: str, name: str, required: bool = True) -> DataFrame | None:
     try:
-        return spark.read.parquet(table_path(store, name))
+        return spark.read.parquet(table_path(tables_folder(spark, store), name))
     except AnalysisException as error:
         if required or error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -104,9 +151,7 @@ def _move_only_file(spark: SparkSession, folder: str, path: str) -> None:
     files = source.getFileSystem(conf)
     target = files.makeQualified(hadoop.Path(path))
     (part,) = files.globStatus(hadoop.Path(source, "part-*"))
-    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    replace[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(part.getPath(), target, replace)
+    _rename_over(spark, part.getPath(), target)
     files.delete(source, True)
 
 
