@@ -27,6 +27,10 @@ DROPPED_NAMES = set(
     "cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo promotion related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split())
+# These also occur in the names of wrappers that say how the page is laid out.
+LAYOUT_NAMES = set("banner footer header masthead menu nav navbar navigation sidebar toolbar".split())
+# Inside an article these name its headline or a section of it, unless they hold links.
+ARTICLE_PART_NAMES = set("header related".split())
 # These hold the page or its article, whatever their names say.
 ALWAYS_KEPT = set("html body main article".split())
 RAW_TEXT = set("script style textarea title noscript iframe".split())
@@ -54,12 +58,14 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "dropped", "content", "points")
+    __slots__ = ("tag", "parent", "children", "dropped", "doubts", "content", "points")
 
     def __init__(self, tag: str, parent: Element | None, attributes: str = ""):
         names = _name_words(attributes) if attributes else set()
         self.tag, self.parent = tag, parent
-        self.dropped = tag in DROPPED or tag not in ALWAYS_KEPT and not names.isdisjoint(DROPPED_NAMES)
+        # Names that speak against an element; what else it holds may outweigh them.
+        self.doubts = set() if tag in DROPPED or tag in ALWAYS_KEPT else names & DROPPED_NAMES
+        self.dropped = tag in DROPPED or bool(self.doubts)
         self.content = tag in ("article", "main") or not names.isdisjoint(CONTENT_NAMES)
         self.children: list[Element | str] = []
         self.points = 0.0
@@ -161,9 +167,38 @@ def _measured(root: Element) -> tuple[list[Element], dict[Element, tuple[int, in
     return order, sums
 
 
+def _restore_wrappers(root: Element) -> None:
+    """Keep elements whose names speak against them if they wrap the article or are parts of it."""
+    doubtful, steps, holders = [], [root], set()
+    while steps:
+        node = steps.pop()
+        if node.doubts and node.doubts <= LAYOUT_NAMES | ARTICLE_PART_NAMES:
+            node.dropped = False
+            doubtful.append(node)
+        if node.dropped:
+            continue
+        steps.extend(child for child in node.children if isinstance(child, Element))
+        if node.content or node.tag == "h1":
+            while node is not None and node not in holders:
+                holders.add(node)
+                node = node.parent
+    if not doubtful:
+        return
+    _, sums = _measured(root)
+    whole = sums[root][0] - sums[root][1]
+    for node in doubtful:
+        length, links, _ = sums[node]
+        above = node.parent
+        while above is not None and not above.content:
+            above = above.parent
+        is_part = above is not None and node.doubts <= ARTICLE_PART_NAMES and links <= MOST_LINKS * length
+        node.dropped = not is_part and not (node in holders and length - links > whole / 2)
+
+
 def main_text(html: str) -> str:
     """The main text of a page: its blocks joined by line feeds, empty if there is none."""
     root = parse(html)
+    _restore_wrappers(root)
     order, sums = _measured(root)
     for node in order:
         length, _, commas = sums[node]

@@ -127,17 +127,18 @@ def _buckets(sets: DataFrame, runs: int) -> DataFrame:
     nodes = tokens.select("id", F.expr(f"xxhash64(run, substring(sketch, 4 * pmod(run * 13, {TOKENS}) + 1, 4))").alias("path"))
     leaves = []
     for depth in range(1, DEPTH + 1):
-        counts = nodes.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        counted = stored(nodes.join(counts, "path").select("path", "id", "n"), "join-paths")
+        counts = nodes.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("hub")).where("n > 1")
+        counted = stored(nodes.join(counts, "path").select("path", "id", "n", "hub"), "join-paths")
         small = F.col("n") <= BUCKET_DOCUMENTS
         leaves.append(counted.where(small).select("path", "id"))
         large = counted.where(~small)
         if depth < DEPTH:
             chosen = [F.expr(f"xxhash64(path, {branch}, {_token('path', branch)})") for branch in range(1, BRANCHES + 1)]
             nodes = large.join(sets, "id").select("id", F.explode(F.array(*chosen)).alias("path"))
-    # Documents that agree this long are alike: any part of them connects them, and the parts differ by run.
+    # Documents that agree this long are alike.  Each part of them also holds the bucket's first document, to which
+    # all parts then link, and the parts differ by run.
     part = F.expr(f"xxhash64(path, pmod(xxhash64(id, path), ceil(n / {BUCKET_DOCUMENTS})))")
-    leaves.append(large.select(part.alias("path"), "id"))
+    leaves.append(large.select(part.alias("path"), F.explode(F.array("id", "hub")).alias("id")).distinct())
     found = leaves[0]
     for more in leaves[1:]:
         found = found.union(more)
@@ -245,7 +246,9 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
         "shingle-sets")
     sets = classes.select("id", "sketch")
     buckets = _buckets(sets, runs_needed(SIMILARITY, recall)).join(sets, "id").select("path", "id", "sketch")
-    candidates = connected_components(sorted_groups(buckets, "path").mapInArrow(_linked, "id long, other long"))
+    # The first document of a bucket comes first, and what resembles it links to it.
+    placed = buckets.repartition("path").sortWithinPartitions("path", "id")
+    candidates = connected_components(placed.mapInArrow(_linked, "id long, other long"))
     members = candidates.join(classes.select("id", "size", "copies"), "id").join(
         rows, F.col("id") == F.col("doc_id"))
     tiles = sorted_groups(_tiles(members), "component", "row", "column")

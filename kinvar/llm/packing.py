@@ -25,6 +25,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kinvar.llm.common import text_of
 
@@ -34,7 +35,7 @@ WINDOWS_PER_GROUP = 256
 END_ID = 1
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-ADDED_TOKENS_FILE = "byte_bpe_50k.json"  # its added tokens have one id wherever a text contains them
+TOKENIZER_FILE = "byte_bpe_50k.json"  # its added tokens have one id wherever a text contains them
 # How this vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -46,14 +47,24 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
 def _encoding(folder: str) -> tiktoken.Encoding:
     lines = (Path(folder) / VOCABULARY_FILE).read_bytes().split(b"\n")
     ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line)}
-    settings = json.loads((Path(folder) / ADDED_TOKENS_FILE).read_text("utf-8"))
+    settings = json.loads((Path(folder) / TOKENIZER_FILE).read_text("utf-8"))
     added = {token["content"]: token["id"] for token in settings["added_tokens"]}
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=1)
+def _patient_encoder(folder: str) -> Tokenizer:
+    """The same vocabulary in a library that is slower but takes any text."""
+    return Tokenizer.from_file(str(Path(folder) / TOKENIZER_FILE))
+
+
 def token_ids(text: str, folder: str) -> np.ndarray:
     """The text's ids and the end id, as little-endian unsigned 32-bit numbers."""
-    return np.array([*_encoding(folder).encode(text, allowed_special="all"), END_ID], dtype="<u4")
+    try:
+        ids = _encoding(folder).encode(text, allowed_special="all")
+    except ValueError:  # its pattern matcher gives up on very long runs of white space
+        ids = _patient_encoder(folder).encode(text, add_special_tokens=False).ids
+    return np.array([*ids, END_ID], dtype="<u4")
 
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None, id_column: str = "doc_id",
