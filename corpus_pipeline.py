@@ -3,12 +3,13 @@
 Each stage reads what the one before it wrote and its decisions take effect: documents that
 fail the quality rules go, then exact copies, then all but one document of each group of
 near copies; the rest is mixed to the target weights of its sources, where a document
-taken several times becomes several rows, and packed.
+taken several times becomes several rows, and packed.  An empty table gives no rows at any
+stage, and columns beyond those the stages read are carried along.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinvar.llm import exact_copies, mixing, near_copies, packing, quality_rules
@@ -16,14 +17,22 @@ from kinvar.llm.common import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules."""
+    """The documents that pass the quality rules; a NULL or empty text does not."""
     return quality_rules.judged(docs).where("kept").select("document.*")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts, and one row of each document.
+
+    Rows that repeat an id are one document, of which the row with the first text stays.
+    """
     dropped = stored(exact_copies.exact_copies(docs).where("NOT kept").select("doc_id"), "dropped-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    place = F.row_number().over(Window.partitionBy("document.doc_id").orderBy("document.text"))
+    first = kept.join(repeated, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("document")).select(
+        "document", place.alias("place")).where("place = 1")
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(first.select("document.*"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +43,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the weighted mix takes, repeated as often as it takes them."""
-    taken = stored(mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies").distinct(), "taken")
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
-    return docs.join(taken, "doc_id").select(*docs.columns, copies).drop("copy")
+    times = F.sequence(F.lit(1), F.col("copies").cast("int")).alias("times")
+    taken = stored(mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), times), "taken")
+    rows = docs.select(F.struct(*docs.columns).alias("document")).join(taken, F.col("document.doc_id") == F.col("taken_id"))
+    return rows.select("document", F.explode("times")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
