@@ -25,10 +25,11 @@ from kinvar.plans.layouts import (
     LOAD_COUNTS, QUARANTINE, REJECTED_MANIFEST, cluster_columns, sorted_variants, wide_tables, WIDE,
 )
 from kinvar.plans import checks
+from kinvar.session import scratch_path
 from kinvar.sources.cohort import Cohort
 from kinvar.sources.lines import LineTables
 from kinvar.sources.manifest import scan_manifest
-from kinvar.sources.store import read_table, row_counts, tables_folder, write_table
+from kinvar.sources.store import read_table, row_counts, stored_table, tables_folder, write_table
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -58,7 +59,7 @@ def append_new_families(spark: SparkSession, lines: LineTables, store: str, cuto
 
     Returns ``table_name, row_count`` of the tables after the job.
     """
-    store = tables_folder(spark, store)
+    store, work = tables_folder(spark, store), scratch_path(spark, "append")
     with sorted_variants(lines.with_manifest(received_since(lines.manifest, cutoff))) as new_lines:
         built = wide_tables(Cohort(new_lines), with_genos)
         for name, fresh in built.items():
@@ -66,6 +67,8 @@ def append_new_families(spark: SparkSession, lines: LineTables, store: str, cuto
             if stored is None:
                 write_table(fresh, store, name, cluster_columns(WIDE, name))
                 continue
+            # The new rows are used twice, to narrow the stored keys and to be appended.
+            fresh = stored_table(fresh, work, name)
             rows = new_key_rows(fresh, stored, schema.WIDE_KEYS[name])
             write_table(rows, store, name, cluster_columns(WIDE, name), mode="append")
         append_side_outputs(new_lines, store)

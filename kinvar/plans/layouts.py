@@ -50,18 +50,18 @@ UNKNOWN_PAIR_MEMBERS = "unknown_pair_members"
 MISSING_FILES = "missing_files"
 
 
-def wide_tables(cohort: Cohort, with_genos: bool = True, with_order: bool = False) -> dict[str, DataFrame]:
-    """The seven wide tables; ``with_order`` keeps each row's load-order columns."""
+def wide_tables(cohort: Cohort, with_genos: bool = True) -> dict[str, DataFrame]:
+    """The seven wide tables."""
     out = {
-        "family": tables.family(cohort, with_order),
-        "samples": tables.samples(cohort, with_order),
-        "genes": tables.genes(cohort, with_order),
-        "genes_hpo": tables.genes_hpo(cohort, with_order),
-        "vars": tables.vars_wide_all(cohort, with_order),
-        "comphet": tables.comphet(cohort, with_order),
+        "family": tables.family(cohort),
+        "samples": tables.samples(cohort),
+        "genes": tables.genes(cohort),
+        "genes_hpo": tables.genes_hpo(cohort),
+        "vars": tables.vars_wide_all(cohort),
+        "comphet": tables.comphet(cohort),
     }
     if with_genos:
-        out["genos"] = tables.genos(cohort, with_order)
+        out["genos"] = tables.genos(cohort)
     return out
 
 

@@ -31,16 +31,10 @@ def _typed_fields(names=schema.VARIANT_FIELD_NAMES):
 
 # ---------------------------------------------------------------- dimensions
 
-def _order_columns(with_order: bool, *extra: str) -> list:
-    """Load-order columns kept for incremental merges (see ``kinvar.streaming``)."""
-    return ["manifest_line", "line_no", *extra] if with_order else []
-
-
-def family(cohort: Cohort, with_order: bool = False) -> DataFrame:
+def family(cohort: Cohort) -> DataFrame:
     """One row per pedigree id (case kept) with the counts of its first valid manifest line."""
     kept = first_wins(cohort.manifest, ["pid"], ["manifest_line"])
-    order = [F.col("manifest_line"), F.lit(0).cast("long").alias("line_no")] if with_order else []
-    return kept.select("pid", "n_all", "n_affected", *order)
+    return kept.select("pid", "n_all", "n_affected")
 
 
 def samples_ordered(cohort: Cohort) -> DataFrame:
@@ -54,17 +48,15 @@ def samples_ordered(cohort: Cohort) -> DataFrame:
     )
 
 
-def samples(cohort: Cohort, with_order: bool = False) -> DataFrame:
+def samples(cohort: Cohort) -> DataFrame:
     """One row per person of each pedigree."""
-    out = samples_ordered(cohort)
-    return out if with_order else out.drop("manifest_line", "line_no")
+    return samples_ordered(cohort).drop("manifest_line", "line_no")
 
 
-def genes(cohort: Cohort, with_order: bool = False) -> DataFrame:
+def genes(cohort: Cohort) -> DataFrame:
     """One row per gene with its constraint scores from its first gene-file line."""
     kept = first_wins(cohort.tagged("genes"), ["gene"])
-    return kept.select("gene", *[convert(c, kind).alias(c) for c, kind in schema.GENE_SCORES],
-                       *_order_columns(with_order))
+    return kept.select("gene", *[convert(c, kind).alias(c) for c, kind in schema.GENE_SCORES])
 
 
 def gado_percentile(cohort: Cohort) -> DataFrame:
@@ -72,7 +64,7 @@ def gado_percentile(cohort: Cohort) -> DataFrame:
     return _gado_percentile(cohort.tagged("gado", complete=False))
 
 
-def genes_hpo(cohort: Cohort, with_order: bool = False) -> DataFrame:
+def genes_hpo(cohort: Cohort) -> DataFrame:
     """One row per pedigree and gene: phenotype scores and GADO percentile (T4).
 
     The first gene line per (pedigree, gene) wins; its percentile comes from the
@@ -86,7 +78,6 @@ def genes_hpo(cohort: Cohort, with_order: bool = False) -> DataFrame:
     perc = gado_percentile(cohort).select("manifest_line", "gene", "gado_perc")
     return kept.join(perc, ["manifest_line", "gene"], "left").select(
         "pid", "gene", "gado_zscore", "exomiser_gene_pheno_score", "gado_perc",
-        *_order_columns(with_order),
     )
 
 
@@ -124,10 +115,10 @@ def typed_records(cohort: Cohort) -> DataFrame:
     return typed(raw_records(cohort), keep=_RECORD_HEAD)
 
 
-def vars_wide_all(cohort: Cohort, with_order: bool = False) -> DataFrame:
+def vars_wide_all(cohort: Cohort) -> DataFrame:
     """The wide record table with all 64 fields: one row per ``var_dbID``, first line winning (T5)."""
     kept = first_wins(raw_records(cohort), ["var_dbID"])
-    return typed(kept, keep=schema.RECORD_KEYS + tuple(_order_columns(with_order)))
+    return typed(kept, keep=schema.RECORD_KEYS)
 
 
 def vars_wide(cohort: Cohort) -> DataFrame:
@@ -164,7 +155,7 @@ def consequence(cohort: Cohort) -> DataFrame:
 
 # ---------------------------------------------------------------- pairs
 
-def comphet(cohort: Cohort, with_order: bool = False) -> DataFrame:
+def comphet(cohort: Cohort) -> DataFrame:
     """One row per pedigree and pair id, first line winning, members as record keys."""
     lines = cohort.tagged("comphet").withColumn("var_dbID", record_key("pid", "rec_id"))
     kept = first_wins(lines, ["var_dbID"])
@@ -173,7 +164,6 @@ def comphet(cohort: Cohort, with_order: bool = False) -> DataFrame:
         record_key("pid", "v1").alias("v1"),
         record_key("pid", "v2").alias("v2"),
         to_long("num_aff").alias("num_aff"),
-        *_order_columns(with_order),
     )
 
 
@@ -262,7 +252,7 @@ def segregation(cohort: Cohort) -> DataFrame:
 
 # ---------------------------------------------------------------- genotypes
 
-def genos(cohort: Cohort, with_order: bool = False) -> DataFrame:
+def genos(cohort: Cohort) -> DataFrame:
     """Long-form genotypes: one row per site and sample, the first line winning.
 
     The i-th GT column pairs with the i-th GQ column, whatever sample the latter names.
@@ -280,7 +270,7 @@ def genos(cohort: Cohort, with_order: bool = False) -> DataFrame:
         keep=["manifest_line", "line_no", "pid", "var_uniqueID"],
     )
     kept = first_wins(long_form, ["var_uniqueID", "sampleID"], ["manifest_line", "line_no", "slot"])
-    return kept.select("var_uniqueID", "sampleID", "pid", "GT", "GQ", *_order_columns(with_order, "slot"))
+    return kept.select("var_uniqueID", "sampleID", "pid", "GT", "GQ")
 
 
 def unpivot_lines(cohort: Cohort) -> DataFrame:

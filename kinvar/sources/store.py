@@ -71,13 +71,19 @@ POINTER = "_tables_in_force"
 REVISED = "revised"
 
 
+def has_pointer(spark: SparkSession, store: str) -> bool:
+    """Whether a finished revision or stream batch has put tables in force."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store, POINTER)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def tables_folder(spark: SparkSession, store: str) -> str:
     """The folder that holds the tables in force: the store itself or its revised copy."""
-    jvm, path = spark.sparkContext._jvm, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store, POINTER)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(path):
+    if not has_pointer(spark, store):
         return store
-    stream = files.open(path)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(store, POINTER)
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
     name = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     stream.close()
     return os.path.join(store, name) if name else store

@@ -1,17 +1,14 @@
 """Ingesting manifest lines as a stream into a wide store.
 
-Each micro-batch of manifest lines is loaded with the full load's rules (the
-pedigrees' file lines are joined from the line tables), and its candidate rows
-are written with their load order (``manifest_line``, ``line_no``) into a log
-partitioned by batch id.  Writing a batch's partition with ``overwrite`` makes a
-replayed batch after a restart a no-op, and the stream's checkpoint records which
-batches are done.
-
-A table's current content is the first row per key in load order over the whole
-log (:func:`current_table`), so a late manifest line that arrives after later
-ones still takes precedence, and an earlier row is never replaced by a later one.
-:func:`compact` writes that content as the plain wide tables, identical to a full
-load over the same manifest lines.
+Each micro-batch names pedigrees whose files are already there.  Its lines are kept beside the
+store, and the store is revised to hold every line that has arrived so far (see
+:mod:`kinvar.plans.revise`): new pedigrees are loaded, stored rows of others stay, and a late line
+takes the precedence that its place in the manifest gives it.  After each batch the seven tables
+equal a load of all lines so far.
+
+A batch that is run again after a restart finds its lines in force and changes nothing.  Every
+batch copies the stored rows of other pedigrees once, without a shuffle, so a trigger should
+gather as many pedigrees as may wait.
 """
 
 from __future__ import annotations
@@ -21,59 +18,34 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kinvar import schema
-from kinvar.operators.dedup import first_wins
-from kinvar.plans import checks
-from kinvar.plans.layouts import QUARANTINE, WIDE, cluster_columns, sorted_variants, wide_tables
-from kinvar.sources.cohort import Cohort
+from kinvar.plans.layouts import WIDE, load
+from kinvar.plans.revise import revise
 from kinvar.sources.lines import LineTables
-from kinvar.sources.store import row_counts, run_concurrently, write_table
-
-LOG = "_ingest_log"
-ORDER = {"genos": ("manifest_line", "line_no", "slot")}
+from kinvar.sources.store import has_pointer, put_in_force
 
+ARRIVED = "_arrived_lines"
 
-def _log_path(store: str, name: str, batch_id: int | None = None) -> str:
-    base = os.path.join(store, LOG, name)
-    return base if batch_id is None else os.path.join(base, f"batch_id={batch_id}")
 
-
-def ingest_batch(lines: LineTables, batch: DataFrame, store: str, batch_id: int,
-                 with_genos: bool = True) -> None:
-    """Load one batch of manifest lines into the log (idempotent per ``batch_id``)."""
-    with sorted_variants(lines.with_manifest(batch)) as batch_lines:
-        built = wide_tables(Cohort(batch_lines), with_genos, with_order=True)
-        built[QUARANTINE] = checks.quarantine_short_lines_of(batch_lines)
-        run_concurrently({
-            name: (lambda n=name, d=df: d.write.mode("overwrite").parquet(_log_path(store, n, batch_id)))
-            for name, df in built.items()
-        })
+def ingest_batch(spark: SparkSession, lines: LineTables, batch: DataFrame, store: str, batch_id: int) -> None:
+    """Bring the wide tables of ``store`` up to date with one batch of manifest lines."""
+    arrived = os.path.join(store, ARRIVED)
+    batch.write.mode("overwrite").parquet(os.path.join(arrived, f"batch_id={batch_id}"))
+    manifest = spark.read.schema(batch.schema).parquet(arrived)
+    if has_pointer(spark, store):
+        revise(spark, lines, store, manifest)
+    else:
+        load(spark, lines.with_manifest(manifest), store, WIDE)
+        put_in_force(spark, store, store)
 
 
 def start_ingest(lines: LineTables, manifest_stream: DataFrame, store: str, checkpoint: str,
-                 with_genos: bool = True, available_now: bool = True) -> StreamingQuery:
-    """Start the stream: each micro-batch of manifest lines is ingested into the log."""
+                 available_now: bool = True) -> StreamingQuery:
+    """Start the stream: each micro-batch of manifest lines is upserted into the tables of ``store``."""
+    spark = lines.manifest.sparkSession
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(lines, batch, store, batch_id, with_genos)
+        ingest_batch(spark, lines, batch, store, batch_id)
 
     writer = manifest_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def current_table(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """A table as the upserts so far define it: first row per key in load order."""
-    log = spark.read.parquet(_log_path(store, name))
-    order = ORDER.get(name, ("manifest_line", "line_no"))
-    kept = first_wins(log, schema.WIDE_KEYS[name], order)
-    return kept.drop("batch_id", *order)
-
-
-def compact(spark: SparkSession, store: str, with_genos: bool = True) -> DataFrame:
-    """Write the current content of every table as the store's wide tables; ``table_name, row_count``."""
-    names = [n for n in schema.WIDE_KEYS if with_genos or n != "genos"]
-    for name in names:
-        write_table(current_table(spark, store, name), store, name, cluster_columns(WIDE, name))
-    quarantine = spark.read.parquet(_log_path(store, QUARANTINE)).drop("batch_id").distinct()
-    write_table(quarantine, store, QUARANTINE)
-    return row_counts(spark, store, names)
