@@ -4,21 +4,26 @@ Every document starts with the inclusion probability that its source needs.  The
 phase walks a source's documents with three undecided at a time and moves their
 probabilities along the direction that changes neither their expected number nor their
 expected size, until one of them reaches 0 or 1 and the next takes its place.  Documents
-come by falling size, so the two of each block that stay undecided are short; they meet
-in a second flight per source, and the last two are landed on the choice that leaves the
-size closest to its target.
+come by falling size and in blocks, so the two of each block that stay undecided are short;
+they are landed on the choice that leaves the size closest to its target.
+
+Documents that are long next to a block are decided before all others of their source.  What
+they take more or less than expected changes the rate of the rest, so every block of the source
+makes up for a part of it.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinvar.llm.common import stored, text_of, words
 
 # A source is sampled in blocks of about this many documents, so that a hot source is spread over tasks.
 BLOCK_DOCUMENTS = 2_000
+# A document is long if it holds more than one part in so many of an average block's words.
+LONG_PARTS = 20
 MOST_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 _SETTLED = 1e-9
@@ -68,43 +73,48 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: st
         .join(by_source.select("source", "n").alias("n"), F.expr("t.source <=> n.source"))
         .select(F.col("t.source").alias("of"), "source_size", "target", "n")
     )
-    rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
     planned = (
         sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-        .withColumn("rate", rate)
         .withColumn("blocks", F.ceil(F.col("n") / BLOCK_DOCUMENTS))
         .withColumn("mark", F.xxhash64("doc_id", "size"))
     )
-    flown = stored(_flight(planned.withColumn("chance", F.col("rate") - F.floor("rate")),
-                           F.pmod(F.col("mark"), F.col("blocks"))), "mix-flight")
-    undecided = (F.col("chance") > 0) & (F.col("chance") < 1)
-    landed = _flight(flown.where(undecided), F.lit(0).cast("long"), land=True)
-    copies = (F.floor("rate") + F.col("chance")).cast("long")
-    return flown.where(~undecided).union(landed).select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
-
-
-def _flight(rows: DataFrame, block, land: bool = False) -> DataFrame:
-    """Run the flight phase on each block of each source."""
+    is_long = F.col("size") * F.col("blocks") * LONG_PARTS > F.col("source_size")
+    # A source has fewer than LONG_PARTS long documents a block.
+    long_blocks = F.ceil(F.col("blocks") * LONG_PARTS / BLOCK_DOCUMENTS)
+    long = stored(_flight(planned.where(is_long), F.col("target") / F.col("source_size"), long_blocks), "mix-long")
+    decided = long.groupBy(F.col("source").alias("of")).agg(
+        F.sum("size").alias("long_size"), F.sum("taken").alias("long_taken"))
+    others = planned.where(~is_long).join(decided, F.col("source").eqNullSafe(F.col("of")), "left").na.fill(
+        0, ["long_size", "long_taken"])
+    rate = F.try_divide(F.col("target") - F.col("long_taken"), F.col("source_size") - F.col("long_size"))
+    within = F.least(F.greatest(F.coalesce(rate, F.lit(0.0)), F.lit(0.0)), F.lit(float(MOST_REPEATS)))
+    return long.union(_flight(others, within, F.col("blocks")))
+
+
+def _flight(rows: DataFrame, rate: Column, blocks: Column) -> DataFrame:
+    """Decide how often to take each document so that each block of a source takes ``rate`` times its words."""
     def fly(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["size", "mark", "doc_id"], ascending=[False, True, True], kind="stable").reset_index(drop=True)
-        block["chance"] = balanced(block["chance"].tolist(), block["size"].tolist(), block["mark"].tolist(), land)
-        return block
-
-    columns = rows.columns
-    return (
-        rows.withColumn("_block", block).groupBy("source", "_block")
-        .applyInPandas(lambda block: fly(block)[columns], rows.schema)
-    )
+        block = block.sort_values(["size", "mark", "doc_id"], ascending=[False, True, True], kind="stable")
+        block["chance"] = balanced(block["chance"].tolist(), block["size"].tolist(), block["mark"].tolist())
+        return block[columns]
+
+    kept = ["doc_id", "source", "size", "source_size", "target"]
+    columns = [*kept, "whole", "chance"]
+    planned = rows.withColumn("rate", rate).select(
+        *kept, "mark", F.floor("rate").alias("whole"), (F.col("rate") - F.floor("rate")).alias("chance"),
+        F.pmod("mark", blocks).alias("block"))
+    copies = (F.col("whole") + F.col("chance")).cast("long")
+    return planned.groupBy("source", "block").applyInPandas(fly, planned.select(columns).schema).select(
+        *kept, copies.alias("copies"), (F.col("size") * copies).alias("taken"))
 
 
-def balanced(chances: list[float], sizes: list[int], marks: list[int], land: bool = False) -> list[float]:
+def balanced(chances: list[float], sizes: list[int], marks: list[int]) -> list[float]:
     """Move the probabilities ``chances`` to 0 or 1, keeping their sum and their size-weighted sum.
 
     Documents come by falling size.  One that is more than twice as large as those that follow
     could hardly move with them, so it is landed by its probability, and the next documents
-    take over the words that this adds or lacks.  At most two stay between 0 and 1, unless
-    ``land`` settles them too.  ``marks`` are the random bits, one 64-bit number per document.
+    take over the words that this adds or lacks.  The last two are settled together.  ``marks``
+    are the random bits, one 64-bit number per document.
     """
     chances = list(chances)
     pending: list[int] = []
@@ -126,8 +136,8 @@ def balanced(chances: list[float], sizes: list[int], marks: list[int], land: boo
         if len(pending) == 3:
             _step(chances, sizes, pending, _bits(marks[new]))
             pending = [i for i in pending if 0 < chances[i] < 1]
-    if land and pending:
-        _land(chances, sizes, pending)
+    if pending:
+        _land(chances, sizes, pending, owed)
     return chances
 
 
@@ -148,9 +158,9 @@ def _step(chances: list[float], sizes: list[int], at: list[int], luck: float) ->
         chances[i] = 0.0 if moved < _SETTLED else 1.0 if moved > 1 - _SETTLED else moved
 
 
-def _land(chances: list[float], sizes: list[int], at: list[int]) -> None:
-    """Settle the last probabilities so that the size misses its expectation by the least."""
-    expected = sum(chances[i] * sizes[i] for i in at)
+def _land(chances: list[float], sizes: list[int], at: list[int], owed: float) -> None:
+    """Settle the last probabilities so that the size, with the words owed, misses its expectation by the least."""
+    expected = owed + sum(chances[i] * sizes[i] for i in at)
 
     def miss(choice: int) -> float:
         return abs(expected - sum(sizes[i] for bit, i in enumerate(at) if choice >> bit & 1))
