@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinvar.plans import analyses as A
 from kinvar.plans import checks as C
+from kinvar.plans import statistics
 from kinvar.plans import tables as T
 from kinvar.plans import trios
 from kinvar import schema
@@ -430,3 +431,21 @@ def discover_comphet(spark: SparkSession, source_dir: str) -> DataFrame:
 def trio_mendelian_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per child, how many genotypes its recorded parents cannot have passed on."""
     return trios.trio_mendelian_errors(_cohort(spark, source_dir))
+
+
+# ---------------------------------------------------------------- statistics over all families
+
+def recount_cohort_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How common each site is among the cohort's persons, from their genotypes, beside the stated frequency."""
+    return statistics.recount_cohort_frequencies(_cohort(spark, source_dir))
+
+
+def match_structural_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many pedigrees share each structural variant, allowing for differing breakpoints."""
+    t = _wide(spark, source_dir)
+    return statistics.match_structural_variants(t.vars, t.family)
+
+
+def study_group_gene_burden(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genes in which pedigrees of the VHL study group have rare damaging variants more often than others."""
+    return statistics.study_group_gene_burden(group_rules_all_pedigrees(spark, source_dir), _wide(spark, source_dir).family)

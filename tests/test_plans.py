@@ -15,7 +15,7 @@ ANALYSES = [
     "comphet_exonic_sv_coding", "comphet_2exonic_sv", "comphet_reg_sv_coding",
     "comphet_splice_coding_anno", "comphet_exonic_sv_coding_anno", "comphet_2exonic_sv_anno",
     "comphet_reg_sv_coding_anno", "report_genotypes", "table_segregation", "genotype_header_check",
-    "segregation_recount", "comphet_phase_check",
+    "segregation_recount", "comphet_phase_check", "recount_cohort_frequencies", "match_structural_variants",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
