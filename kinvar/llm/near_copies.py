@@ -3,7 +3,7 @@
 Documents are sets of five-word shingles.  A sketch of 64 minimum hashes turns each set
 into 64 tokens, of which two sets share as large a part as their Jaccard similarity.  A run
 puts documents that agree on one randomly chosen token into a bucket and splits buckets
-that are still large by further tokens, chosen by the path so far.  Small buckets are
+that are large and mixed by further tokens, chosen by the path so far.  Small buckets are
 compared pair by pair on the sketches.  Runs repeat until a pair at the wanted similarity is
 missed with less than the allowed probability.
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ SIMILARITY = 0.8
 RECALL = 0.9999
 TOKENS = 64
 SLACK = 0.2  # four standard deviations of a 64-token estimate at 0.8
-DEPTH = 3
+ALIKE_TOKENS = math.ceil((SIMILARITY - SLACK) * TOKENS)
+DEPTH = 6
 BRANCHES = 2
 BUCKET_DOCUMENTS = 512
 TILE_DOCUMENTS = 512
@@ -42,8 +44,10 @@ _MASK = (1 << 64) - 1
 
 def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
     """How many runs find a pair of this similarity with probability ``recall`` at full depth."""
-    found = similarity * (1 - (1 - similarity) ** BRANCHES) ** (DEPTH - 1)
-    return math.ceil(math.log(1 - recall) / math.log(1 - found))
+    together = 1.0  # the chance that two documents in one bucket share a bucket at the last depth
+    for _ in range(DEPTH - 1):
+        together = 1 - (1 - similarity * together) ** BRANCHES
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity * together))
 
 
 class Shingler:
@@ -120,40 +124,57 @@ def _token(path: str, branch: int) -> str:
     return f"substring(sketch, 4 * pmod(xxhash64({path}, {branch}), {TOKENS}) + 1, 4)"
 
 
-def _buckets(sets: DataFrame, runs: int) -> DataFrame:
-    """``path`` and ``id``: small buckets of documents that agree on the tokens their path chose."""
+# SQL: whether a document's sketch resembles that of its bucket's first document.
+_ALIKE = (f"size(filter(sequence(0, {TOKENS - 1}), i -> substring(sketch, 4 * i + 1, 4) = substring(first, 4 * i + 1, 4)))"
+          f" >= {ALIKE_TOKENS}")
+
+
+def _buckets(sets: DataFrame, runs: int) -> tuple[DataFrame, DataFrame]:
+    """``path, id``: buckets to compare pair by pair; and ``id, other``: links within larger ones.
+
+    In a large bucket everything is compared with its first document.  What resembles that one links
+    to it and needs no comparison among itself.  If few others are left, each part of the bucket is
+    compared with all of them; if many are, the bucket is split by further tokens.  What is still
+    large and mixed after the last split is linked whole, for the exact comparison to tell apart.
+    """
     tokens = sets.select("id", F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run"), "sketch")
     # The runs start from different tokens.
     nodes = tokens.select("id", F.expr(f"xxhash64(run, substring(sketch, 4 * pmod(run * 13, {TOKENS}) + 1, 4))").alias("path"))
-    leaves = []
+    buckets, links = [], []
     for depth in range(1, DEPTH + 1):
         counts = nodes.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("hub")).where("n > 1")
         counted = stored(nodes.join(counts, "path").select("path", "id", "n", "hub"), "join-paths")
         small = F.col("n") <= BUCKET_DOCUMENTS
-        leaves.append(counted.where(small).select("path", "id"))
+        buckets.append(counted.where(small).select("path", "id"))
         large = counted.where(~small)
-        if depth < DEPTH:
-            chosen = [F.expr(f"xxhash64(path, {branch}, {_token('path', branch)})") for branch in range(1, BRANCHES + 1)]
-            nodes = large.join(sets, "id").select("id", F.explode(F.array(*chosen)).alias("path"))
-    # Documents that agree this long are alike.  Each part of them also holds the bucket's first document, to which
-    # all parts then link, and the parts differ by run.
-    part = F.expr(f"xxhash64(path, pmod(xxhash64(id, path), ceil(n / {BUCKET_DOCUMENTS})))")
-    leaves.append(large.select(part.alias("path"), F.explode(F.array("id", "hub")).alias("id")).distinct())
-    found = leaves[0]
-    for more in leaves[1:]:
-        found = found.union(more)
-    return found
+        if large.isEmpty():
+            break
+        hubs = large.where("id = hub").join(sets, "id").groupBy("path").agg(F.min("sketch").alias("first"))
+        placed = stored(large.join(sets, "id").join(hubs, "path").withColumn("alike", F.expr(_ALIKE)).drop("first"), "large-paths")
+        others = placed.groupBy("path").agg(F.count_if(~F.col("alike")).alias("others"))
+        judged = placed.join(others, "path")
+        few = F.col("others") <= BUCKET_DOCUMENTS
+        last = depth == DEPTH
+        links.append(judged.where((few & F.col("alike")) | (~few & F.lit(last))).select("id", F.col("hub").alias("other")))
+        parts = F.ceil(F.col("n") / BUCKET_DOCUMENTS).cast("int")
+        own = F.array(F.pmod(F.xxhash64("id"), parts).cast("int"))
+        part = F.explode(F.when(F.col("alike"), own).otherwise(F.sequence(F.lit(0), parts - 1)))
+        buckets.append(judged.where(few & (F.col("others") > 0)).select("path", "id", part.alias("part")).select(
+            F.xxhash64("path", "part").alias("path"), "id"))
+        chosen = [F.expr(f"xxhash64(path, {branch}, {_token('path', branch)})") for branch in range(1, BRANCHES + 1)]
+        nodes = judged.where(~few).select("id", F.explode(F.array(*chosen)).alias("path"))
+    no_links = sets.select("id", F.col("id").alias("other")).limit(0)
+    return reduce(DataFrame.union, buckets), reduce(DataFrame.union, links, no_links)
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the sketches in each bucket and connect what resembles each other, by one link a document."""
-    least = math.ceil((SIMILARITY - SLACK) * TOKENS)
     for (_, ids, sketches), starts in whole_groups(batches, 1):
         values = np.frombuffer(b"".join(sketches), "<u4").reshape(-1, TOKENS)
         found = set()
         for start, end in zip(starts, starts[1:], strict=False):
             bucket = values[start:end]
-            near = np.array([(bucket == one).sum(axis=1) >= least for one in bucket])
+            near = np.array([(bucket == one).sum(axis=1) >= ALIKE_TOKENS for one in bucket])
             found.update((ids[start + i], ids[start + first]) for i, first in enumerate(_labels(near).tolist()) if i != first)
         columns = zip(*found, strict=True) if found else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["id", "other"])
@@ -245,16 +266,16 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
         .select("mark", "size", F.col("first.doc_id").alias("id"), F.col("first.sketch").alias("sketch"), "copies"),
         "shingle-sets")
     sets = classes.select("id", "sketch")
-    buckets = _buckets(sets, runs_needed(SIMILARITY, recall)).join(sets, "id").select("path", "id", "sketch")
+    buckets, links = _buckets(sets, runs_needed(SIMILARITY, recall))
     # The first document of a bucket comes first, and what resembles it links to it.
-    placed = buckets.repartition("path").sortWithinPartitions("path", "id")
-    candidates = connected_components(placed.mapInArrow(_linked, "id long, other long"))
+    placed = buckets.join(sets, "id").select("path", "id", "sketch").repartition("path").sortWithinPartitions("path", "id")
+    candidates = connected_components(placed.mapInArrow(_linked, "id long, other long").union(links))
     members = candidates.join(classes.select("id", "size", "copies"), "id").join(
         rows, F.col("id") == F.col("doc_id"))
     tiles = sorted_groups(_tiles(members), "component", "row", "column")
     found = stored(tiles.mapInArrow(_compared, "id long, links long, other long"), "links")
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    grouped = classes.select("mark", "size", "id", "copies").join(links, "id", "left").join(
+    similar = found.groupBy("id").agg(F.sum("links").alias("links"))
+    grouped = classes.select("mark", "size", "id", "copies").join(similar, "id", "left").join(
         connected_components(found.select("id", "other")), "id", "left").select(
         "mark", "size", F.coalesce("component", "id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
