@@ -385,8 +385,7 @@ def analysis_reports(spark: SparkSession, source_dir: str, work_dir: str | None
 
 def segregation_recount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upstream carrier counts beside the counts recomputed from genotypes and PED status."""
-    t = _wide(spark, source_dir)
-    return C.segregation_recount(t.vars, t.genos, t.samples)
+    return C.segregation_recount(_cohort(spark, source_dir))
 
 
 def _all_reports(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinvar import schema
-from kinvar.functions.convert import ascii_lower, convert
-from kinvar.operators.dedup import later_rows
+from kinvar.functions.convert import ascii_lower, convert, to_long
+from kinvar.functions.keys import record_key, site_key
+from kinvar.operators.dedup import first_wins, later_rows
 from kinvar.plans import tables
 from kinvar.sources.cohort import Cohort
 from kinvar.sources.headers import header_slots_by_position
@@ -206,40 +207,42 @@ def quarantine_short_lines_of(lines: LineTables) -> DataFrame:
     return quarantine_short_lines(lines).join(named, ["file_kind", "source_file"], "left_semi")
 
 
-def segregation_recount(records: DataFrame, genos: DataFrame, samples: DataFrame) -> DataFrame:
-    """Carrier counts recomputed from stored genotypes and PED status, beside the upstream counts.
+def segregation_recount(cohort: Cohort) -> DataFrame:
+    """Carrier counts recomputed from genotypes and PED status, beside the upstream counts.
 
-    Per wide record: heterozygous (GT 1) and homozygous (GT 2) affected (PED 2) and
-    unaffected (PED 1) samples among the genotypes stored for the record's site and
-    pedigree.  ``agrees`` is true when all four equal the counts the inheritance
-    tests use.  Records without stored genotypes get zero counts.
+    Per wide record: heterozygous (GT 1) and homozygous (GT 2) affected (PED 2) and unaffected
+    (PED 1) samples among the genotypes of the record's own line, so that equal sample names in
+    two pedigrees never mix.  ``agrees`` is true when all four equal the counts the inheritance
+    tests use.  A line whose genotypes are not as many as its header's columns gets zero counts.
     """
-    status = samples.select("pid", F.col("sample_id").alias("sampleID"), "affected")
-    typed = genos.join(status, ["pid", "sampleID"], "left").select(
-        "pid", "var_uniqueID",
-        ((F.col("GT") == 1) & (F.col("affected") == 2)).cast("long").alias("h_a"),
-        ((F.col("GT") == 2) & (F.col("affected") == 2)).cast("long").alias("o_a"),
-        ((F.col("GT") == 1) & (F.col("affected") == 1)).cast("long").alias("h_u"),
-        ((F.col("GT") == 2) & (F.col("affected") == 1)).cast("long").alias("o_u"),
-    )
-    per_site = typed.groupBy("pid", "var_uniqueID").agg(
-        F.count(F.lit(1)).alias("n_genotyped"),
-        F.coalesce(F.sum("h_a"), F.lit(0)).alias("het_aff_gt"),
-        F.coalesce(F.sum("o_a"), F.lit(0)).alias("hom_aff_gt"),
-        F.coalesce(F.sum("h_u"), F.lit(0)).alias("het_unaff_gt"),
-        F.coalesce(F.sum("o_u"), F.lit(0)).alias("hom_unaff_gt"),
-    )
-    zero = F.lit(0).cast("long")
-    joined = records.select("var_dbID", "pid", "gene", "var_uniqueID", "het_aff", "hom_aff", "het_unaff",
-                            "hom_unaff").join(per_site, ["pid", "var_uniqueID"], "left")
-    counts = {c: F.coalesce(F.col(c), zero) for c in
-              ("n_genotyped", "het_aff_gt", "hom_aff_gt", "het_unaff_gt", "hom_unaff_gt")}
-    agrees = (
-        F.col("het_aff").eqNullSafe(counts["het_aff_gt"]) & F.col("hom_aff").eqNullSafe(counts["hom_aff_gt"])
-        & F.col("het_unaff").eqNullSafe(counts["het_unaff_gt"])
-        & F.col("hom_unaff").eqNullSafe(counts["hom_unaff_gt"])
-    )
-    return joined.select(
-        "var_dbID", "pid", "gene", "var_uniqueID", "het_aff", "hom_aff", "het_unaff", "hom_unaff",
-        *[counts[c].alias(c) for c in counts], agrees.alias("agrees"),
-    )
+    upstream = ["het_aff", "hom_aff", "het_unaff", "hom_unaff"]
+    lines = cohort.tagged("vars").select(
+        "manifest_line", "line_no", "pid", record_key("pid", "rec_id").alias("var_dbID"), "gene",
+        site_key().alias("var_uniqueID"), *upstream, "genotypes")
+    records = first_wins(lines, ["var_dbID"]).withColumns({c: to_long(c) for c in upstream})
+    # Where the affected and the unaffected samples stand is resolved once per file.
+    status = tables.samples(cohort).select("pid", F.col("sample_id").alias("sample"), "affected")
+    slots = header_slots_by_position(cohort.lines.headers).select("source_file", "header_width", F.inline("slots"))
+    places = (
+        cohort.files("vars").select("manifest_line", "source_file", "pid").join(slots, "source_file")
+        .groupBy("manifest_line", "pid", "header_width", "sample").agg(F.min("gt_pos").cast("int").alias("at"))
+        .join(status, ["pid", "sample"], "left")
+        .groupBy("manifest_line", "header_width").agg(
+            F.count(F.lit(1)).alias("n_samples"),
+            F.collect_list(F.when(F.col("affected") == 2, F.col("at"))).alias("aff"),
+            F.collect_list(F.when(F.col("affected") == 1, F.col("at"))).alias("unaff"))
+    )
+    whole = F.coalesce(F.size("genotypes") == F.col("header_width"), F.lit(False))
+
+    def carriers(places_of: str, genotype: int) -> Column:
+        found = F.filter(places_of, lambda at: to_long(F.get("genotypes", at)) == genotype)
+        return F.when(whole, F.size(found)).otherwise(0).cast("long")
+
+    counts = {"n_genotyped": F.when(whole, F.col("n_samples")).otherwise(0).cast("long")}
+    for name in upstream:
+        kind, places_of = name.split("_")
+        counts[f"{name}_gt"] = carriers(places_of, 1 if kind == "het" else 2)
+    counted = records.join(places, "manifest_line", "left").select(
+        "var_dbID", "pid", "gene", "var_uniqueID", *upstream, *[count.alias(name) for name, count in counts.items()])
+    agrees = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"{c}_gt")) for c in upstream])
+    return counted.withColumn("agrees", agrees)

@@ -8,6 +8,7 @@ from itertools import combinations, product
 import pytest
 
 from kinvar.plans import tables
+from kinvar.plans.checks import segregation_recount
 from kinvar.plans.trios import discover_comphet, trio_mendelian_errors
 from kinvar.sources.cohort import Cohort
 
@@ -92,3 +93,18 @@ def test_genotypes_and_qualities_pair_by_position(cohort):
     second = Cohort(cohort.lines.with_manifest(cohort.lines.manifest.where("pedigree = 'P2'")))
     pairs = {(r["sampleID"], r["GQ"]) for r in tables.genos(second).collect()}
     assert pairs == {("mother", 21), ("child", 23), ("father", 25)}
+
+
+def test_carriers_are_counted_on_each_records_own_line(cohort):
+    status = {name: affected for name, _, _, affected in FAMILY}
+    expected = {}
+    for line in sorted(cohort.lines.vars.collect(), key=lambda line: line.line_no):
+        pid = line.source_file.split("/")[2]
+        calls = [(name[3:], line.genotypes[i]) for i, name in enumerate(HEADERS[pid])
+                 if name.startswith("GT_") and len(line.genotypes) == len(HEADERS[pid])]
+        counts = Counter((call, status[name]) for name, call in calls)
+        expected.setdefault(f"{pid}_{line.rec_id}", (
+            len(calls), counts["1", "2"], counts["2", "2"], counts["1", "1"], counts["2", "1"]))
+    found = segregation_recount(cohort).collect()
+    assert {row.var_dbID: tuple(row[-6:-1]) for row in found} == expected
+    assert all(row.agrees == (tuple(row[4:8]) == tuple(row[-5:-1])) for row in found)
