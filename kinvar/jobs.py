@@ -9,6 +9,7 @@ folder (see :mod:`kinvar.session`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinvar.plans import analyses as A
 from kinvar.plans import checks as C
@@ -416,8 +417,10 @@ def recurrent_candidate_genes(spark: SparkSession, source_dir: str) -> DataFrame
 
 def comphet_phase_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each rare pair's members sit in trans, per affected child with both parents."""
-    t = _wide(spark, source_dir)
-    return A.comphet_phase_check(t, A.comphet_rare(t.comphet, A.rare_vars(t.vars)))
+    cohort, t = _cohort(spark, source_dir), _wide(spark, source_dir)
+    pairs = A.comphet_rare(t.comphet, A.rare_vars(t.vars))
+    members = pairs.select(F.explode(F.array("v1", "v2")).alias("var_dbID"))
+    return A.comphet_phase_check(pairs, t.samples, T.record_genotypes(cohort, members))
 
 
 # ---------------------------------------------------------------- trios

@@ -391,37 +391,29 @@ def lookup_pedigree_gene(records: DataFrame, pid: str, gene: str) -> DataFrame:
     return records.where((F.col("pid") == pid) & (F.col("gene") == gene))
 
 
-def comphet_phase_check(t: WideTables, pairs: DataFrame) -> DataFrame:
+def comphet_phase_check(pairs: DataFrame, samples: DataFrame, genotypes: DataFrame) -> DataFrame:
     """Whether each pair's two members are inherited in trans, per affected child with both parents.
 
-    For every pair (distinct members) and every affected sample (PED status 2) of the
-    pair's pedigree whose father and mother are named in its PED row, the genotypes
-    of child, father and mother at both member sites come from the stored genotypes.
+    For every pair (distinct members) and every affected sample (PED status 2) of the pair's
+    pedigree whose father and mother are named in its PED row, ``genotypes`` (``var_dbID``,
+    ``sampleID``, ``GT``) gives those of child, father and mother for both members.
     ``in_trans`` is true when the child carries both members and each parent exactly one,
     not the same one; NULL when any of the six genotypes is missing or not called.  One explode,
     one genotype join and one aggregation per (pair, child).
     """
-    sites = t.vars.select(F.col("var_dbID").alias("_m"), F.col("var_uniqueID").alias("_site"))
-    members = (
-        pairs.where(F.col("v1") != F.col("v2"))
-        .select("var_dbID", "pid", "gene", "v1", "v2")
-        .join(sites.withColumnRenamed("_m", "v1").withColumnRenamed("_site", "site1"), "v1")
-        .join(sites.withColumnRenamed("_m", "v2").withColumnRenamed("_site", "site2"), "v2")
-    )
-    children = t.samples.where(
+    members = pairs.where(F.col("v1") != F.col("v2")).select("var_dbID", "pid", "gene", "v1", "v2")
+    children = samples.where(
         (F.col("affected") == 2) & (F.col("father_id") != "0") & (F.col("mother_id") != "0")
     ).select("pid", F.col("sample_id").alias("child"), "father_id", "mother_id")
     slots = members.join(children, "pid").select(
         "var_dbID", "pid", "gene", "child",
         F.inline(F.array(*[
-            F.struct(F.lit(f"{who}{m}").alias("slot"), F.col(person).alias("sampleID"),
-                     F.col(f"site{m}").alias("var_uniqueID"))
+            F.struct(F.lit(f"{who}{m}").alias("slot"), F.col(person).alias("sampleID"), F.col(f"v{m}").alias("member"))
             for who, person in (("c", "child"), ("f", "father_id"), ("m", "mother_id"))
             for m in (1, 2)
         ])),
     )
-    genos = t.genos.select("pid", "sampleID", "var_uniqueID", "GT")
-    gts = slots.join(genos, ["pid", "sampleID", "var_uniqueID"], "left")
+    gts = slots.join(genotypes.withColumnRenamed("var_dbID", "member"), ["member", "sampleID"], "left")
     per_child = gts.groupBy("var_dbID", "pid", "gene", "child").agg(*[
         F.max(F.when((F.col("slot") == s) & (F.col("GT") >= 0), F.col("GT"))).alias(f"gt_{s}")
         for s in ("c1", "c2", "f1", "f2", "m1", "m2")

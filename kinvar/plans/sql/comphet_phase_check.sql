@@ -1,11 +1,21 @@
-, phase AS (
+, record_lines AS (
+  SELECT var_dbID, source_file, genotypes FROM typed_records
+  QUALIFY row_number() OVER (PARTITION BY var_dbID ORDER BY manifest_line, line_no) = 1
+),
+calls AS (
+  SELECT t.var_dbID, p.sample, TRY_CAST(t.genotypes[p.gt_pos + 1] AS BIGINT) AS GT
+  FROM record_lines t
+  JOIN variant_file_headers h ON h.source_file = t.source_file AND len(h.genotype_columns) = len(t.genotypes)
+  JOIN header_samples p ON p.source_file = t.source_file
+),
+phase AS (
   SELECT c.var_dbID, c.pid, c.gene, s.sample_id,
-    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.sample_id AND g.var_uniqueID = a.var_uniqueID) AS child_gt1,
-    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.sample_id AND g.var_uniqueID = b.var_uniqueID) AS child_gt2,
-    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.father_id AND g.var_uniqueID = a.var_uniqueID) AS father_gt1,
-    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.father_id AND g.var_uniqueID = b.var_uniqueID) AS father_gt2,
-    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.mother_id AND g.var_uniqueID = a.var_uniqueID) AS mother_gt1,
-    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM genos g WHERE g.pid = c.pid AND g.sampleID = s.mother_id AND g.var_uniqueID = b.var_uniqueID) AS mother_gt2
+    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM calls g WHERE g.sample = s.sample_id AND g.var_dbID = a.var_dbID) AS child_gt1,
+    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM calls g WHERE g.sample = s.sample_id AND g.var_dbID = b.var_dbID) AS child_gt2,
+    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM calls g WHERE g.sample = s.father_id AND g.var_dbID = a.var_dbID) AS father_gt1,
+    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM calls g WHERE g.sample = s.father_id AND g.var_dbID = b.var_dbID) AS father_gt2,
+    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM calls g WHERE g.sample = s.mother_id AND g.var_dbID = a.var_dbID) AS mother_gt1,
+    (SELECT max(CASE WHEN g.GT >= 0 THEN g.GT END) FROM calls g WHERE g.sample = s.mother_id AND g.var_dbID = b.var_dbID) AS mother_gt2
   FROM comphet_rare c
   JOIN vars_wide a ON a.var_dbID = c.v1
   JOIN vars_wide b ON b.var_dbID = c.v2

@@ -273,6 +273,21 @@ def genos(cohort: Cohort) -> DataFrame:
     return kept.select("var_uniqueID", "sampleID", "pid", "GT", "GQ")
 
 
+def record_genotypes(cohort: Cohort, records: DataFrame) -> DataFrame:
+    """``var_dbID, sampleID, GT`` from the own line of each record that ``records`` names by ``var_dbID``.
+
+    Lines whose genotypes are not as many as their header's columns have none.
+    """
+    lines = cohort.tagged("vars").select(
+        "source_file", "manifest_line", "line_no", record_key("pid", "rec_id").alias("var_dbID"), "genotypes",
+    ).join(records.select("var_dbID").distinct(), "var_dbID", "left_semi")
+    slots = header_slots_by_position(cohort.lines.headers)
+    whole = first_wins(lines, ["var_dbID"]).join(slots.select("source_file", "header_width"), "source_file").where(
+        F.size("genotypes") == F.col("header_width"))
+    return unpivot_genotypes(whole.drop("header_width"), slots.select("source_file", "slots"), keep=["var_dbID"]).select(
+        "var_dbID", "sampleID", "GT")
+
+
 def unpivot_lines(cohort: Cohort) -> DataFrame:
     """One row per complete variant line and header sample, before deduplication.
 

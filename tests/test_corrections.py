@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,18 +24,16 @@ PHASES = {
 
 
 def test_phase_of_pairs(spark):
-    genos, pairs, records, samples = [], [], [], []
+    genotypes, pairs, samples = [], [], []
     for pid, (*people, _) in PHASES.items():
         pairs.append((f"{pid}_ch", pid, "G", f"{pid}_1", f"{pid}_2"))
-        records += [(f"{pid}_1", "site1"), (f"{pid}_2", "site2")]
         samples.append((pid, "child", "father", "mother", 2))
-        genos += [(pid, who, f"site{i}", gt) for who, gts in zip(("child", "father", "mother"), people, strict=True)
-                  for i, gt in enumerate(gts, 1) if gt is not None]
-    tables = SimpleNamespace(
-        vars=spark.createDataFrame(records, "var_dbID string, var_uniqueID string"),
-        samples=spark.createDataFrame(samples, "pid string, sample_id string, father_id string, mother_id string, affected int"),
-        genos=spark.createDataFrame(genos, "pid string, sampleID string, var_uniqueID string, GT int"))
-    found = comphet_phase_check(tables, spark.createDataFrame(pairs, "var_dbID string, pid string, gene string, v1 string, v2 string"))
+        genotypes += [(f"{pid}_{i}", who, gt) for who, gts in zip(("child", "father", "mother"), people, strict=True)
+                      for i, gt in enumerate(gts, 1) if gt is not None]
+    found = comphet_phase_check(
+        spark.createDataFrame(pairs, "var_dbID string, pid string, gene string, v1 string, v2 string"),
+        spark.createDataFrame(samples, "pid string, sample_id string, father_id string, mother_id string, affected int"),
+        spark.createDataFrame(genotypes, "var_dbID string, sampleID string, GT int"))
     assert {r["pid"]: r["in_trans"] for r in found.collect()} == {pid: case[-1] for pid, case in PHASES.items()}
 
 

@@ -108,3 +108,10 @@ def test_carriers_are_counted_on_each_records_own_line(cohort):
     found = segregation_recount(cohort).collect()
     assert {row.var_dbID: tuple(row[-6:-1]) for row in found} == expected
     assert all(row.agrees == (tuple(row[4:8]) == tuple(row[-5:-1])) for row in found)
+
+
+def test_equal_sample_names_keep_their_own_genotypes(spark, cohort, family_calls):
+    records = spark.createDataFrame([(f"{pid}_rec{i}",) for pid in HEADERS for i in (2, 30, 101)], "var_dbID string")
+    found = {(r.var_dbID, r.sampleID): str(r.GT) for r in tables.record_genotypes(cohort, records).collect()}
+    assert found == {(f"{pid}_rec{i}", name[3:]): family_calls[i - 2][name[3:]]
+                     for pid, names in HEADERS.items() for i in (2, 30) for name in names if name.startswith("GT_")}
