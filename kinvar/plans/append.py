@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kinvar import schema
 from kinvar.plans.layouts import (
-    LOAD_COUNTS, QUARANTINE, REJECTED_MANIFEST, cluster_columns, sorted_variants, wide_tables, WIDE,
+    LOAD_COUNTS, QUARANTINE, REJECTED_MANIFEST, cluster_columns, columns_to_cluster, sorted_variants, wide_tables, WIDE,
 )
 from kinvar.plans import checks
 from kinvar.session import scratch_path
@@ -65,7 +65,7 @@ def append_new_families(spark: SparkSession, lines: LineTables, store: str, cuto
         for name, fresh in built.items():
             stored = read_table(spark, store, name, required=False)
             if stored is None:
-                write_table(fresh, store, name, cluster_columns(WIDE, name))
+                write_table(fresh, store, name, columns_to_cluster(WIDE, name))
                 continue
             # The new rows are used twice, to narrow the stored keys and to be appended.
             fresh = stored_table(fresh, work, name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from kinvar.sources.cohort import Cohort
 from kinvar.sources.lines import LineTables
 from kinvar.sources.store import read_table, write_table
 
-from helpers import rows_of
+from helpers import line_tables, manifest_row, rows_of, variant_row
 
 
 @pytest.fixture(scope="module")
@@ -138,3 +139,22 @@ def test_loads_read_the_variant_lines_once(spark, small):
         assert not [name for name, df in built.items() if any("variant_lines" in file for file in df.inputFiles())]
         assert os.path.exists(folder)
     assert not os.path.exists(folder)
+
+
+@pytest.fixture()
+def two_families(spark):
+    """Made-up families received on two days, each with a record that its file repeats."""
+    variants = [variant_row(f"/cohort/{pid}/{pid}.variant.tsv", line, rec_id=f"rec{line % 5}", gene=f"G{line % 3}")
+                for pid in ("A", "B") for line in range(1, 8)]
+    return line_tables(spark, [manifest_row(1, "A", day=1), manifest_row(2, "B", day=2)], variants=variants)
+
+
+@pytest.mark.parametrize("layout", [layouts.WIDE])
+def test_records_move_between_tasks_once(spark, two_families, tmp_path, layout):
+    built = layouts.LAYOUTS[layout](Cohort(two_families), True)["vars"]
+    plan = built._jdf.queryExecution().executedPlan().toString()
+    # The hash exchanges bring lines and manifest together.
+    assert re.findall(r"Exchange (\w+)partitioning", plan) == ["range", "hash", "hash"]
+    layouts.load(spark, two_families, str(tmp_path), layout)
+    stored = [(r["pid"], r["gene"]) for r in read_table(spark, str(tmp_path), "vars").collect()]
+    assert len(stored) == 10 and stored == sorted(stored)
