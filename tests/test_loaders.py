@@ -149,7 +149,7 @@ def two_families(spark):
     return line_tables(spark, [manifest_row(1, "A", day=1), manifest_row(2, "B", day=2)], variants=variants)
 
 
-@pytest.mark.parametrize("layout", [layouts.WIDE])
+@pytest.mark.parametrize("layout", [layouts.WIDE, layouts.SPLIT])
 def test_records_move_between_tasks_once(spark, two_families, tmp_path, layout):
     built = layouts.LAYOUTS[layout](Cohort(two_families), True)["vars"]
     plan = built._jdf.queryExecution().executedPlan().toString()
