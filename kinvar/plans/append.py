@@ -10,7 +10,8 @@ The stored side can be far larger than the new rows, so the stored keys are firs
 narrowed to those that collide with a new key (a left-semi join whose small side,
 the new keys, adaptive execution can broadcast), and only then are the new rows
 anti-joined against that narrow set; the stored table is scanned for its key
-columns but never shuffled whole.
+columns but never shuffled whole.  Without a collision the new rows are copied as
+they were built, in place and order.
 """
 
 from __future__ import annotations
@@ -42,9 +43,16 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 def new_key_rows(fresh: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``fresh`` whose key is absent from ``stored`` (NULL key parts equal)."""
+    return _without_keys(fresh, _colliding_keys(fresh, stored, keys), keys)
+
+
+def _colliding_keys(fresh: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     fresh_keys = fresh.select(*keys).distinct()
     stored_keys = stored.select(*keys)
-    colliding = stored_keys.join(fresh_keys, _null_safe_on(stored_keys, fresh_keys, keys), "left_semi")
+    return stored_keys.join(fresh_keys, _null_safe_on(stored_keys, fresh_keys, keys), "left_semi")
+
+
+def _without_keys(fresh: DataFrame, colliding: DataFrame, keys: Sequence[str]) -> DataFrame:
     return fresh.join(colliding, _null_safe_on(fresh, colliding, keys), "left_anti")
 
 
@@ -68,9 +76,12 @@ def append_new_families(spark: SparkSession, lines: LineTables, store: str, cuto
                 write_table(fresh, store, name, columns_to_cluster(WIDE, name))
                 continue
             # The new rows are used twice, to narrow the stored keys and to be appended.
-            fresh = stored_table(fresh, work, name)
-            rows = new_key_rows(fresh, stored, schema.WIDE_KEYS[name])
-            write_table(rows, store, name, cluster_columns(WIDE, name), mode="append")
+            fresh, keys = stored_table(fresh, work, name, columns_to_cluster(WIDE, name)), schema.WIDE_KEYS[name]
+            colliding = stored_table(_colliding_keys(fresh, stored, keys), work, f"{name}-colliding")
+            if colliding.isEmpty():
+                write_table(fresh, store, name, mode="append")
+            else:
+                write_table(_without_keys(fresh, colliding, keys), store, name, cluster_columns(WIDE, name), mode="append")
         append_side_outputs(new_lines, store)
     return row_counts(spark, store, list(built))
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from kinvar import jobs
 from kinvar.plans import analyses as A
-from kinvar.plans import layouts, reports
+from kinvar.plans import append, layouts, reports
 from kinvar.plans.append import append_new_families
 from kinvar.sources.cohort import Cohort
 from kinvar.sources.lines import LineTables
 from kinvar.sources.store import read_table, write_table
 
-from helpers import line_tables, manifest_row, rows_of, variant_row
+from helpers import line_tables, manifest_row, rows_of, ts, variant_row
 
 
 @pytest.fixture(scope="module")
@@ -158,3 +158,14 @@ def test_records_move_between_tasks_once(spark, two_families, tmp_path, layout):
     layouts.load(spark, two_families, str(tmp_path), layout)
     stored = [(r["pid"], r["gene"]) for r in read_table(spark, str(tmp_path), "vars").collect()]
     assert len(stored) == 10 and stored == sorted(stored)
+
+
+def test_append_copies_new_records_as_they_were_built(spark, two_families, tmp_path, monkeypatch):
+    store, whole, compared = str(tmp_path / "store"), str(tmp_path / "whole"), []
+    layouts.load(spark, two_families.with_manifest(two_families.manifest.where("pedigree = 'A'")), store)
+    layouts.load(spark, two_families, whole)
+    without = append._without_keys
+    monkeypatch.setattr(append, "_without_keys", lambda fresh, colliding, keys: compared.append(keys) or without(fresh, colliding, keys))
+    append_new_families(spark, two_families, store, ts(2))
+    assert ("var_dbID",) not in compared
+    assert rows_of(read_table(spark, store, "vars")) == rows_of(read_table(spark, whole, "vars"))
