@@ -30,6 +30,7 @@ REPEAT_BYTES = 200
 GRAM_BYTES = 48
 BATCHES = 2
 MOST_WAYS = 5_000  # in which a suffix may go on for its pieces to be compared in one task
+COMPARED_BYTES = 1 << 20  # of pieces whose strings are held at once, far more when hashed than as text
 _GRAMS = REPEAT_BYTES - GRAM_BYTES + 1  # in each 200-byte string
 _PLACE = (1 << 20) - 1
 _SEGMENT = 1 << 19
@@ -136,10 +137,19 @@ class IndexFamily:
         return entries.join(suffixes.where("total > 1"), "suffix").select("suffix", "content", "times", "owner", "ways")
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list]]:
+    """The columns of whole groups, about ``COMPARED_BYTES`` of text at a time."""
+    for columns, groups in whole_groups(batches, 1):
+        before = np.cumsum([0, *map(len, columns[-1])])[groups]
+        edges = np.append(np.flatnonzero(np.diff(before[:-1] // COMPARED_BYTES, prepend=-1)), len(groups) - 1)
+        for first, end in zip(edges, edges[1:]):
+            yield [column[groups[first]:groups[end]] for column in columns]
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Among pieces with the same suffix, the 200-byte strings that more than one of them holds."""
     rolling = RollingHash()
-    for (_, owners, starts, texts), _ in whole_groups(batches, 1):
+    for _, owners, starts, texts in _portions(batches):
         lengths = np.array([len(text) for text in texts])
         firsts = np.cumsum(lengths) - lengths
         strings = rolling.read(np.frombuffer(b"".join(texts), np.uint8)).strings(REPEAT_BYTES)
