@@ -48,6 +48,17 @@ def test_first_wins_limits_before_the_shuffle(spark, folder):
     assert "WindowGroupLimit" in plan[first_exchange:]
 
 
+def test_genotypes_are_shuffled_as_lines_not_as_one_row_per_sample(spark, folder):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(jobs.table_genos(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The tree text begins with the last step.
+    after_unpivot = plan[:plan.index("Generate inline")]
+    assert "Window" in after_unpivot and "Exchange hashpartitioning" not in after_unpivot
+
+
 def test_lookup_pushes_pedigree_and_gene_into_the_scan(spark, folder, tmp_path):
     store = str(tmp_path / "store")
     jobs.load_wide(spark, folder, store).collect()
