@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kinvar import jobs
 from kinvar.plans import analyses as A
-from kinvar.plans import append, layouts, reports
+from kinvar.plans import append, checks, layouts, reports
 from kinvar.plans.append import append_new_families
 from kinvar.sources.cohort import Cohort
 from kinvar.sources.lines import LineTables
@@ -149,6 +149,12 @@ def two_families(spark):
     return line_tables(spark, [manifest_row(1, "A", day=1), manifest_row(2, "B", day=2)], variants=variants)
 
 
+def test_short_lines_are_told_without_reading_their_fields(spark, two_families):
+    with layouts.sorted_variants(two_families) as ready:
+        plan = checks.quarantine_short_lines_of(ready)._jdf.queryExecution().executedPlan().toString()
+    assert "n_present" in plan and "aa_change" not in plan
+
+
 @pytest.mark.parametrize("layout", [layouts.WIDE, layouts.SPLIT])
 def test_records_move_between_tasks_once(spark, two_families, tmp_path, layout):
     built = layouts.LAYOUTS[layout](Cohort(two_families), True)["vars"]
