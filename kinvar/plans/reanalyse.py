@@ -16,7 +16,7 @@ from kinvar import schema
 from kinvar.operators.dedup import last_wins
 from kinvar.plans import tables
 from kinvar.plans.reports import REPORTS, latest_version, read_report, refresh_reports
-from kinvar.plans.revise import replace_records
+from kinvar.plans.revise import change_records
 from kinvar.session import scratch_path
 from kinvar.sources.cohort import Cohort
 from kinvar.sources.store import read_table, stored_table
@@ -48,16 +48,18 @@ def reanalyse(spark: SparkSession, cohort: Cohort, store: str, reports_dir: str,
     ``gained``) or only before it (``lost``).  Reports are computed again for the pedigrees whose
     records changed.  Without newer annotations nothing is written and no row returned.
     """
-    newest = stored_table(newest_annotations(cohort), scratch_path(spark, "reanalyse"), "annotations")
+    work = scratch_path(spark, "reanalyse")
+    newest = stored_table(newest_annotations(cohort), work, "annotations")
     known = newest.select(*[F.col(c).alias(f"newest_{c}") for c in SITE], F.struct(*schema.SITE_FIELDS).alias("newest"))
     records = read_table(spark, store, "vars")
     same_site = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"newest_{c}")) for c in SITE])
     own = F.struct(*schema.SITE_FIELDS)
-    matched = records.join(known, same_site, "left").withColumn("newest", F.coalesce("newest", own))
+    changes = stored_table(
+        records.select("var_dbID", *schema.SITE_FIELDS).join(known, same_site)
+        .where(~F.col("newest").eqNullSafe(own)).select("var_dbID", "newest.*"), work, "changes")
     before = _candidate_genes(spark, reports_dir)
-    if not matched.where(~F.col("newest").eqNullSafe(own)).isEmpty():
-        replace_records(spark, store, matched.select(
-            *[F.col(f"newest.{c}").alias(c) if c in schema.SITE_FIELDS else F.col(c) for c in records.columns]))
+    if not changes.isEmpty():
+        change_records(spark, store, changes)
     refresh_reports(spark, store, reports_dir, export_dir)
     after = _candidate_genes(spark, reports_dir)
     both = before.withColumn("change", F.lit("lost")).union(after.withColumn("change", F.lit("gained")))

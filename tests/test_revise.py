@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from pathlib import Path
 
@@ -129,3 +130,13 @@ def test_recurrent_genes_equal_counts_over_the_reports(spark, data_root):
         gene: (totals[gene], *[len(models[model]) for model in REPORTS]) for gene, models in pedigrees.items()}
     assert {r["gene"]: r["gene_rank"] for r in found} == {
         gene: 1 + sum(other > total for other in totals.values()) for gene, total in totals.items()}
+
+
+def test_changed_records_move_between_tasks_once(spark):
+    records = spark.createDataFrame(
+        [("A_1", "A", "G2", 0.1), ("A_2", "A", "G1", 0.2), ("B_1", "B", "G1", 0.3)],
+        "var_dbID string, pid string, gene string, cohort_af double")
+    changes = spark.createDataFrame([("A_1", 0.5), ("B_1", None)], "var_dbID string, cohort_af double")
+    changed = R.with_changes(records, changes)
+    assert re.findall(r"Exchange (\w+)partitioning", changed._jdf.queryExecution().executedPlan().toString()) == ["range"]
+    assert [tuple(r) for r in changed.collect()] == [("A_2", "A", "G1", 0.2), ("A_1", "A", "G2", 0.5), ("B_1", "B", "G1", None)]
