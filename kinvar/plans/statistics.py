@@ -14,7 +14,7 @@ from kinvar.functions.convert import convert, to_long
 from kinvar.functions.keys import site_key
 from kinvar.plans import analyses
 from kinvar.plans.reports import stored_candidates
-from kinvar.plans.revise import replace_records
+from kinvar.plans.revise import change_records
 from kinvar.session import scratch_path
 from kinvar.sources.cohort import Cohort
 from kinvar.sources.store import read_table, stored_table
@@ -75,12 +75,10 @@ def update_cohort_frequencies(spark: SparkSession, cohort: Cohort, store: str, s
     written anew under ``subsets``.  The updated tables take effect together, as revisions do.
     """
     recount = stored_table(recount_cohort_frequencies(cohort), scratch_path(spark, "recount"), "frequencies")
-    records = read_table(spark, store, "vars")
-    fresh = recount.select(F.col("var_uniqueID").alias("site"), "af", "n_het", "n_hom")
-    replaced = {"cohort_af": "af", "cohort_het": "n_het", "cohort_hom": "n_hom"}
-    replace_records(spark, store, records.join(fresh, F.col("var_uniqueID") == F.col("site"), "left").withColumns({
-        old: F.when(F.col("site").isNull(), F.col(old)).otherwise(F.col(new)) for old, new in replaced.items()
-    }).select(records.columns))
+    fresh = recount.select(
+        "var_uniqueID", F.col("af").alias("cohort_af"), F.col("n_het").alias("cohort_het"), F.col("n_hom").alias("cohort_hom"))
+    records = read_table(spark, store, "vars").select("var_dbID", "var_uniqueID")
+    change_records(spark, store, records.join(fresh, "var_uniqueID").drop("var_uniqueID"))
     stored_candidates(analyses.WideTables.from_store(spark, store), subsets)
     return recount
 
