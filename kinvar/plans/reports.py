@@ -107,8 +107,11 @@ def recurrent_candidate_genes(reports: dict[str, DataFrame], genes: DataFrame) -
 
 
 def stored_candidates(t: A.WideTables, folder: str) -> tuple[DataFrame, DataFrame, A.PairSelection]:
-    """The rare records, the rare pairs and their flagged members, each written once for all reports."""
-    rare = stored_table(A.rare_vars(t.vars), folder, RARE_VARS, ("pid", "gene"))
+    """The rare records, the rare pairs and their flagged members, each written once for all reports.
+
+    The rare records keep the places that they have among all records, so the wide rows are not moved.
+    """
+    rare = stored_table(A.rare_vars(t.vars), folder, RARE_VARS)
     pairs_rare = stored_table(A.comphet_rare(t.comphet, rare), folder, COMPHET_RARE, ("pid", "gene"))
     members = stored_table(A.PairSelection(pairs_rare, rare).members, folder, PAIR_MEMBERS, ("pid", "gene"))
     return rare, pairs_rare, A.PairSelection.from_members(members)

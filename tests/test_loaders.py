@@ -155,6 +155,35 @@ def test_short_lines_are_told_without_reading_their_fields(spark, two_families):
     assert "n_present" in plan and "aa_change" not in plan
 
 
+def test_records_move_between_tasks_as_one_text(spark, two_families):
+    with layouts.sorted_variants(two_families) as ready:
+        plan = layouts.wide_tables(Cohort(ready))["vars"]._jdf.queryExecution().optimizedPlan().toString()
+    moved = plan[plan.index("RepartitionByExpression"):]
+    assert "packed" in moved and "aa_change" not in moved
+
+
+def test_fields_keep_tabs_and_blanks_in_a_load(spark, tmp_path):
+    # Made-up fields: one holds tabs, the last one is empty; another line is short.
+    path = "/cohort/A/A.variant.tsv"
+    lines = line_tables(spark, [manifest_row(1, "A")], variants=[
+        variant_row(path, 1, consequence="a\tb\t", UCNE=""), variant_row(path, 2, consequence="", UCNE="1"),
+        variant_row(path, 3, gene=None)])
+    layouts.load(spark, lines, str(tmp_path))
+    stored = read_table(spark, str(tmp_path), "vars").select("rec_id", "consequence", "UCNE", "TopVariableGenes")
+    assert rows_of(stored) == rows_of(spark.createDataFrame(
+        [("rec1", "a\tb\t", None, 0), ("rec2", "", 1, 0)], stored.schema))
+    short = read_table(spark, str(tmp_path), layouts.QUARANTINE).where("file_kind = 'vars'").collect()
+    assert [(r["line_no"], r["n_present"]) for r in short] == [(3, 64)]
+
+
+def test_rare_records_are_written_where_they_are(spark, small, tmp_path, monkeypatch):
+    moved = {}
+    write = reports.stored_table
+    monkeypatch.setattr(reports, "stored_table", lambda df, store, name, by=(): moved.update({name: by}) or write(df, store, name, by))
+    reports.stored_candidates(A.WideTables.from_lines(LineTables.read_parquet(spark, small)), str(tmp_path))
+    assert moved[reports.RARE_VARS] == ()
+
+
 @pytest.mark.parametrize("layout", [layouts.WIDE, layouts.SPLIT])
 def test_records_move_between_tasks_once(spark, two_families, tmp_path, layout):
     built = layouts.LAYOUTS[layout](Cohort(two_families), True)["vars"]
